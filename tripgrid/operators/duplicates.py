@@ -36,12 +36,23 @@ def keyed_points(vectors: DataFrame) -> DataFrame:
     return pts.select(key.alias("key"), "property_id", "vector")
 
 
+def _pairs_frame(p_key, q_key, pid, did, score) -> pd.DataFrame:
+    """A pair frame with fixed dtypes, so empty results convert cleanly to Arrow."""
+    return pd.DataFrame({
+        "p_key": pd.Series([str(x) for x in p_key], dtype=object),
+        "q_key": pd.Series([str(x) for x in q_key], dtype=object),
+        "property_id": pd.Series([str(x) for x in pid], dtype=object),
+        "duplicate_id": pd.Series([str(x) for x in did], dtype=object),
+        "score": pd.Series([float(x) for x in score], dtype="float64"),
+    })
+
+
 def _tile_product(threshold: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["side"] == 0]
         right = pdf[pdf["side"] == 1]
         if left.empty or right.empty:
-            return pd.DataFrame({c: [] for c in ("p_key", "q_key", "property_id", "duplicate_id", "score")})
+            return _pairs_frame([], [], [], [], [])
         a = np.vstack(left["vector"].to_numpy()).astype(np.float64)
         b = np.vstack(right["vector"].to_numpy()).astype(np.float64)
         a /= np.linalg.norm(a, axis=1, keepdims=True)
@@ -57,7 +68,7 @@ def _tile_product(threshold: float):
             out = {"p_key": out["p_key"] + out["q_key"], "q_key": out["q_key"] + out["p_key"],
                    "property_id": out["property_id"] + out["duplicate_id"],
                    "duplicate_id": out["duplicate_id"] + out["property_id"], "score": out["score"] * 2}
-        return pd.DataFrame(out)
+        return _pairs_frame(out["p_key"], out["q_key"], out["property_id"], out["duplicate_id"], out["score"])
     return run
 
 
