@@ -175,3 +175,96 @@ def ad_feed_manifest(spark: SparkSession, root: str, cfg: FeedConfig = DEFAULT)
     out_dir = work_dir(spark, "ad_feeds")
     files = run_ad_feeds(spark, root, out_dir, cfg)
     return manifest(files, cfg)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the feed queries return; tests compare the Spark jobs with it.
+
+_WS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _void_sql(x: str) -> str:
+    return f"coalesce(nullif({_strip_sql(x)}, ''), 'void')"
+
+
+def _first_usable_sql(x: str) -> str:
+    return (f"coalesce(list_filter(list_transform(coalesce({x}, []), lambda e: {_strip_sql('e')}), "
+            f"lambda e: e is not null and e <> '')[1], 'void')")
+
+
+NORMALIZE_FEED_LISTINGS_SQL = f"""
+select id, {_void_sql('booking_id')} booking_id, {_void_sql('property_name')} property_name,
+  {_void_sql('property_slug')} property_slug, {_void_sql('city')} city, {_void_sql('state')} state,
+  upper({_void_sql('country_code')}) country_code,
+  {_first_usable_sql('activity_categories')} category, {_first_usable_sql('images')} image_url,
+  list_filter(list_transform(coalesce(property_attributes, []), lambda e: {_strip_sql('e')}),
+              lambda e: e is not null and e <> '') property_attributes,
+  usd_price
+from listing_catalog
+"""
+
+_MARKETS_SQL = f"""markets as (
+  select k country_key, {_void_sql('m.name')} country, {_void_sql('m.continent_code')} continent,
+         {_void_sql('m.tier_dest')} tier, {_void_sql('m.region')} region
+  from (select upper({_strip_sql('code')}) k,
+               min({{'name': name, 'continent_code': continent_code, 'tier_dest': tier_dest, 'region': region}}) m
+        from market_dims group by 1))"""
+
+MARKET_ENRICHMENT_SQL = f"""
+with {_MARKETS_SQL}
+select c.id, upper({_strip_sql('c.country_code')}) country_key, coalesce(m.country, 'void') country,
+  coalesce(m.continent, 'void') continent, coalesce(m.tier, 'void') tier, coalesce(m.region, 'void') region
+from listing_catalog c left join markets m on m.country_key = upper({_strip_sql('c.country_code')})
+"""
+
+PRICE_SCORE_SQL = """
+select c.id, c.usd_price, (select min(score) from score_ladder s where s.score >= c.usd_price) score
+from listing_catalog c
+"""
+
+PRICE_SEGMENTS_SQL = """
+select id, usd_price, case when usd_price is null then 'void' when usd_price < 200 then 'segments 1'
+  when usd_price < 500 then 'segments 2' when usd_price < 1000 then 'segments 3'
+  when usd_price < 5000 then 'segments 4' else 'segments 5' end segment
+from listing_catalog
+"""
+
+_ELIGIBLE_SQL = f"""{_MARKETS_SQL},
+urls as (
+  select id, case when slug = 'void' or pid = 'void' then 'void'
+    else '{DEFAULT.site}/property/' || url_encode(slug) || '/' || url_encode(pid) end ad_url
+  from (select id, {_void_sql('property_slug')} slug,
+          case when booking_id is not null and booking_id <> '' then {_void_sql('booking_id')}
+               else {_void_sql('id')} end pid from listing_catalog)),
+eligible as (
+  select u.id, coalesce(m.continent, 'void') continent, u.ad_url
+  from urls u join listing_catalog c on c.id = u.id
+  left join markets m on m.country_key = upper({_strip_sql('c.country_code')})
+  where u.ad_url <> 'void' and coalesce(m.continent, 'void') in ('AFR', 'AS', 'EUR', 'NAM', 'OC', 'SAM'))"""
+
+ELIGIBLE_FEED_LISTINGS_SQL = f"""
+with {_ELIGIBLE_SQL}
+select * from eligible
+"""
+
+ASSIGN_FEED_FILES_SQL = f"""
+with {_ELIGIBLE_SQL},
+lines as (
+  select 'page' campaign_type, lower(continent) series, id from eligible
+  union all select 'remarketing', 'remarketing', id from eligible),
+numbered as (
+  select *, row_number() over (partition by campaign_type, series order by id) line_no from lines),
+parted as (
+  select *, cast(ceil(line_no / {DEFAULT.max_rows}) as integer) part,
+         max(cast(ceil(line_no / {DEFAULT.max_rows}) as integer)) over (partition by campaign_type, series) parts
+  from numbered)
+select campaign_type, id, line_no, part,
+  case when campaign_type = 'remarketing' then '{DEFAULT.remarketing_prefix}_part' || part || '.csv'
+       when parts = 1 then '{DEFAULT.page_prefix}_' || series || '.csv'
+       else '{DEFAULT.page_prefix}_' || series || '_part' || part || '.csv' end file_name
+from parted
+"""

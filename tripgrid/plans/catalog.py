@@ -271,3 +271,156 @@ def import_catalog(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> Dat
 def import_run_counts(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     written = run_import(spark, root, work_dir(spark, "import_run_counts"), run_ts)
     return written["run_counts"]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the import queries return; tests compare the Spark jobs with it.
+
+_NEWEST_DETAILS_SQL = """newest as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by id order by source_path desc, source_pos desc) rn
+    from detail_feed where id is not null) where rn = 1)"""
+
+_PRIMARY_SQL = """pl as (
+  select id, coalesce(
+      list_filter(list_transform(locations, lambda l, i: {'i': i - 1, 'l': l}), lambda x: x.l.type = 'departure')[1],
+      list_transform(locations, lambda l, i: {'i': i - 1, 'l': l})[1]) p
+  from newest)"""
+
+_LOCATION_NAMES_SQL = """names as (
+  select country_code, code, cast(code as varchar) code_text, name, kind from (
+    select *, row_number() over (partition by country_code, code order by r, source_pos) rn from (
+      select *, case kind when 'city' then 1 when 'district' then 2 when 'landmark' then 3
+                          when 'region' then 4 end r
+      from location_names where code is not null and name is not null) where r is not null) where rn = 1)"""
+
+_LISTING_CITY_SQL = """city as (
+  select g.id, g.country_code, cast(g.city_code as varchar) location_id, substr(n.name, 1, 250) city
+  from (select id, lower(case when p.l.country is null or p.l.country = '' then 'xx' else p.l.country end)
+               country_code, p.l.city city_code from pl) g
+  left join names n on n.country_code = g.country_code and n.code = g.city_code)"""
+
+_KNOWN_SQL = """known as (
+  select coalesce(c.id, d.id) id, coalesce(d.country_code, c.country_code) country_code
+  from (select id, country_code from listing_catalog) c full outer join
+       (select id, country_code from city) d on c.id = d.id)"""
+
+_STAY_DATES_SQL = """dates as (
+  select source_path, source_pos, id,
+    case when regexp_full_match(s, '\\d{4}-\\d{1,2}-\\d{1,2}') then cast(try_strptime(s, '%Y-%m-%d') as date) end
+      check_in,
+    case when regexp_full_match(e, '\\d{4}-\\d{1,2}-\\d{1,2}') then cast(try_strptime(e, '%Y-%m-%d') as date) end
+      check_out
+  from (
+    select source_path, source_pos, id,
+      url_decode(replace(regexp_extract_all(q, '(?:^|&)start_date=([^&]+)', 1)[1], '+', ' ')) s,
+      url_decode(replace(regexp_extract_all(q, '(?:^|&)end_date=([^&]+)', 1)[1], '+', ' ')) e
+    from (
+      select source_path, source_pos, id,
+        case when contains(urls.web.detail, '?') then regexp_extract(urls.web.detail, '^[^?]*\\?([^#]*)', 1) end q
+      from (select distinct on (source_path, source_pos) * from price_feed))))"""
+
+LATEST_DETAIL_VERSIONS_SQL = f"""
+with d as (select distinct id, source_path, source_pos from detail_feed where id is not null)
+select id, source_path, source_pos, versions from (
+  select *, row_number() over (partition by id order by source_path desc, source_pos desc) rn,
+         count(*) over (partition by id) versions from d) where rn = 1
+"""
+
+PRIMARY_LOCATION_SQL = f"""
+with {_NEWEST_DETAILS_SQL}, {_PRIMARY_SQL}
+select id, cast(p.i as integer) loc_index, p.l.address address, p.l.city city_code, p.l.country country,
+  p.l.post_code post_code, p.l.type loc_type,
+  case when p.l.coordinates.latitude is not null and p.l.coordinates.longitude is not null
+       then p.l.coordinates.latitude end latitude,
+  case when p.l.coordinates.latitude is not null and p.l.coordinates.longitude is not null
+       then p.l.coordinates.longitude end longitude
+from pl
+"""
+
+DISPLAY_NAMES_SQL = f"""
+with {_NEWEST_DETAILS_SQL}
+select id, substr(full_name, 1, 450) property_name, full_name from (
+  select id, case when v is null or v = '' then id else v end full_name from (
+    select id, case when map_contains(name, 'en-us') then name['en-us'] else map_values(name)[1] end v
+    from newest))
+"""
+
+RESOLVE_LOCATION_NAMES_SQL = f"""
+with {_LOCATION_NAMES_SQL}
+select * from names
+"""
+
+RESOLVE_COUNTRY_NAMES_SQL = """
+select lower(country_code) country_code, arg_max(country, source_pos) country
+from country_names where country_code is not null and country is not null group by 1
+"""
+
+RESOLVE_LISTING_CITY_SQL = f"""
+with {_NEWEST_DETAILS_SQL}, {_PRIMARY_SQL}, {_LOCATION_NAMES_SQL}, {_LISTING_CITY_SQL}
+select * from city
+"""
+
+STAY_DATES_FROM_URLS_SQL = f"""
+with {_STAY_DATES_SQL}
+select source_path, source_pos, check_in, check_out from dates
+"""
+
+LATEST_PRICES_SQL = f"""
+with {_NEWEST_DETAILS_SQL}, {_PRIMARY_SQL}, {_LOCATION_NAMES_SQL}, {_LISTING_CITY_SQL}, {_KNOWN_SQL}
+select id, currency, usd_price from (
+  select id, price.currency currency, price.total usd_price,
+    row_number() over (partition by id order by source_path desc, source_pos desc) rn
+  from price_feed
+  where id in (select id from known) and price.currency is not null and price.currency <> ''
+    and price.total is not null) where rn = 1
+"""
+
+LATEST_STAY_DATES_SQL = f"""
+with {_NEWEST_DETAILS_SQL}, {_PRIMARY_SQL}, {_LOCATION_NAMES_SQL}, {_LISTING_CITY_SQL}, {_KNOWN_SQL},
+{_STAY_DATES_SQL}
+select id, strftime(check_in, '%Y-%m-%d') check_in, strftime(check_out, '%Y-%m-%d') check_out from (
+  select *, row_number() over (partition by id order by source_path desc, source_pos desc) rn
+  from dates where id in (select id from known) and (check_in is not null or check_out is not null))
+where rn = 1
+"""
+
+BUILD_PRICE_HISTORY_SQL = f"""
+with {_NEWEST_DETAILS_SQL}, {_PRIMARY_SQL}, {_LOCATION_NAMES_SQL}, {_LISTING_CITY_SQL}, {_KNOWN_SQL},
+{_STAY_DATES_SQL}
+select p.source_path, p.source_pos, p.id property_id, p.price.currency currency, p.price.total total,
+  d.check_in, d.check_out, k.country_code, '111' feed, TIMESTAMP '2026-05-01 00:00:00' created_at
+from (select distinct on (source_path, source_pos) * from price_feed where id is not null) p
+join known k on k.id = p.id
+join dates d on d.source_path = p.source_path and d.source_pos = p.source_pos
+"""
+
+BUILD_SKIPS_SQL = f"""
+with {_NEWEST_DETAILS_SQL}, {_PRIMARY_SQL}, {_LOCATION_NAMES_SQL}, {_LISTING_CITY_SQL}, {_KNOWN_SQL},
+r as (select attraction property_id, arg_max(id, (source_path, source_pos)) review_id from review_feed
+      where attraction is not null and attraction not in (select id from known) group by 1),
+p as (select distinct id property_id from price_feed where id is not null and id not in (select id from known))
+select coalesce(p.property_id, r.property_id) property_id,
+  case when p.property_id is not null then 'price snapshot references an attraction not yet imported'
+       else 'review ' || coalesce(r.review_id, 'None') || ' references an attraction not yet imported' end reason,
+  '111' feed
+from r full outer join p on r.property_id = p.property_id
+"""
+
+APPLY_PRICE_UPDATES_SQL = f"""
+with {_STAY_DATES_SQL},
+lp as (select id, currency, usd_price from (
+  select id, price.currency currency, price.total usd_price,
+    row_number() over (partition by id order by source_path desc, source_pos desc) rn
+  from price_feed where price.currency is not null and price.currency <> '' and price.total is not null)
+  where rn = 1),
+ld as (select id, strftime(check_in, '%Y-%m-%d') check_in, strftime(check_out, '%Y-%m-%d') check_out from (
+  select *, row_number() over (partition by id order by source_path desc, source_pos desc) rn
+  from dates where check_in is not null or check_out is not null) where rn = 1)
+select c.id,
+  case when lp.id is not null then lp.currency else c.currency end currency,
+  case when lp.id is not null then lp.usd_price else c.usd_price end usd_price,
+  case when ld.id is not null then ld.check_in else c.check_in end check_in,
+  case when ld.id is not null then ld.check_out else c.check_out end check_out
+from listing_catalog c left join lp on lp.id = c.id left join ld on ld.id = c.id
+"""

@@ -53,3 +53,25 @@ def export_catalog_by_country(spark: SparkSession, root: str) -> DataFrame:
     write_by_country(Tables(spark, root).listing_catalog, table_dir)
     back = spark.read.schema(CATALOG).parquet(table_dir)
     return back.select("id", "country_code", "updated_at", F.col("country_code").alias("partition"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+LISTINGS_IN_COUNTRY_SQL = """
+select id, property_name, city, updated_at from listing_catalog where country_code = 'fr'
+"""
+
+LISTINGS_PER_COUNTRY_SQL = """
+select country_code, count(*) listings from listing_catalog group by 1 order by listings desc, country_code
+"""
+
+TOP_CATEGORIES_SQL = """
+select category, listings, cast(rank as integer) rank from (
+  select category, count(*) listings, row_number() over (order by count(*) desc, category) rank
+  from (select unnest(activity_categories) category from listing_catalog) where category is not null
+  group by 1) where rank <= 50
+"""
+
+PREVIEW_LISTINGS_SQL = """
+select id, property_name, country_code, usd_price, updated_at from listing_catalog order by id limit 10
+"""

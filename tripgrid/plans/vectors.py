@@ -171,3 +171,23 @@ def duplicates_of_listing(spark: SparkSession, root: str, listing_id: str | None
     if listing_id is None:
         listing_id = pairs.agg(F.min("property_id")).first()[0]
     return pairs.where(F.col("property_id") == F.lit(listing_id)).select("duplicate_id", "score")
+
+
+# Reference SQL (DuckDB): brute-force cosine over every pair of stored points.
+SEARCH_BY_ID_SQL = """
+with pts as (select property_id, cast(vector as double[]) v from listing_vectors where property_id is not null),
+q as (select v from pts where property_id = (select min(property_id) from pts) limit 1)
+select cast(row_number() over (order by score desc, property_id) as integer) rank, property_id, score from (
+  select p.property_id, list_cosine_similarity(p.v, q.v) score from pts p, q
+  where p.property_id <> (select min(property_id) from pts)
+  order by score desc, property_id limit 5)
+"""
+
+DETECT_DUPLICATES_SQL = """
+with pts as (select property_id, cast(vector as double[]) v, row_number() over () k
+             from listing_vectors where property_id is not null),
+s as (select a.k pk, b.k qk, a.property_id, b.property_id duplicate_id, list_cosine_similarity(a.v, b.v) score
+      from pts a join pts b on list_cosine_similarity(a.v, b.v) >= 0.95),
+r as (select *, row_number() over (partition by pk order by score desc, duplicate_id, qk) rn from s)
+select property_id, duplicate_id, round(score, 6) score from r where rn <= 500 and pk <> qk and score >= 0.95
+"""
