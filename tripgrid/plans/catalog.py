@@ -135,6 +135,16 @@ def apply_score_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_read(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to a new ``path`` and read it back.
+
+    A partitioned write is range-partitioned on (partition column, id) first:
+    each task then holds one or two partition values, so the table gets about
+    one file per task instead of one per task and value, and a large partition
+    value is still spread over many tasks.
+    """
+    if partition_by:
+        order = [partition_by] + (["id"] if "id" in df.columns else [])
+        df = df.repartitionByRange(*order)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
