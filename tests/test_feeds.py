@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripgrid.operators import feeds, sharding
 from tripgrid.plans import ad_feeds
 from tripgrid.schemas import CATALOG
-from tripgrid.session import local_path
+from tripgrid.session import local_path, work_dir
 
 from conftest import data
 
@@ -64,7 +64,7 @@ def test_numbering_spans_partitions(spark):
 def test_feed_files_round_trip(spark):
     root = data("sf0.01")
     cfg = ad_feeds.FeedConfig(max_rows=40)
-    out = os.path.join(local_path(spark.sparkContext.getCheckpointDir()), "..", "feeds-test")
+    out = local_path(work_dir(spark, "feeds-test"))
     files = {r.file_name: r for r in ad_feeds.run_ad_feeds(spark, root, out, cfg).collect()}
     expected = ad_feeds.feed_lines(ad_feeds._rows(spark, root, cfg), cfg)
     by_file = {}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripgrid.operators import duplicates, vectors
 from tripgrid.plans import vectors as vector_jobs
 from tripgrid.schemas import CATALOG
-from tripgrid.session import local_path
+from tripgrid.session import local_path, work_dir
 from tripgrid.sources.tables import Tables
 
 from conftest import data
@@ -117,7 +117,7 @@ def test_sync_adds_removes_and_settles(spark):
                                  for i, n in [("A", "changed name"), ("B", "b")]], CATALOG)
     store = spark.createDataFrame([("A", [0.1] * 384), ("C", [0.2] * 384), (None, [0.3] * 384)],
                                   "property_id string, vector array<float>")
-    out = os.path.join(local_path(spark.sparkContext.getCheckpointDir()), "..", "sync-test")
+    out = local_path(work_dir(spark, "sync-test"))
     plan = {r.property_id: r.action for r in vector_jobs.run_sync(spark, cat, store, out + "/v1").collect()}
     assert plan == {"A": "kept", "B": "added", "C": "removed"}
     synced = spark.read.parquet(out + "/v1")

@@ -68,7 +68,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None when it is remote."""
     if path.startswith("file:"):
-        return path[len("file:"):].lstrip("/") and "/" + path[len("file:"):].lstrip("/")
+        return "/" + path[len("file:"):].lstrip("/")
     if "://" in path:
         return None
     return os.path.abspath(path)
