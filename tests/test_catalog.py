@@ -141,3 +141,15 @@ def test_upsert_is_idempotent(spark):
     once = run.merged
     twice = mutations.upsert_listings(once, run.props, catalog_jobs.DEFAULT_RUN_TS)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.select(*once.columns).collect()))
+
+
+def test_rerun_merges_child_tables(spark):
+    from tripgrid.session import work_dir
+    root = data("sf0.001")
+    first_dir, second_dir = work_dir(spark, "rerun-a"), work_dir(spark, "rerun-b")
+    first = catalog_jobs.run_import(spark, root, first_dir)
+    second = catalog_jobs.run_import(spark, root, second_dir, prior_dir=first_dir)
+    for name in ("listing_catalog", "rental_property_localize", "property_image_meta", "property_reviews",
+                 "skip_properties", "price_history"):
+        a, b = first[name], second[name].select(*first[name].columns)
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect())), name

@@ -195,13 +195,15 @@ class ImportRun:
         }
 
 
-# Logical keys of the child tables; `None` marks append-only history.
+# How each child table is merged with an earlier run's, and on which key.
+# Price history is append-only, keyed by snapshot position so a rerun of the
+# same drops appends nothing twice.
 CHILD_KEYS = {
     "rental_property_localize": ("upsert", ["property_id", "language", "country_code"]),
     "property_image_meta": ("insert_absent", ["property_id", "url"]),
     "property_reviews": ("upsert", ["id", "country_code"]),
     "property_guest_reviews": ("upsert", ["id"]),
-    "price_history": ("append", None),
+    "price_history": ("insert_absent", ["source_path", "source_pos"]),
     "skip_properties": ("upsert", ["property_id"]),
 }
 

@@ -150,6 +150,8 @@ def run_duplicate_detection(spark: SparkSession, root: str, out_dir: str) -> dic
     counts = stored.agg(F.count(F.lit(1)).alias("value")).select(F.lit("pairs").alias("metric"), "value") \
         .unionByName(groups.agg(F.countDistinct("group_id").alias("value"))
                      .select(F.lit("groups").alias("metric"), "value"))
+    counts.write.mode("overwrite").parquet(f"{out_dir}/detection_counts")
+    counts = spark.read.parquet(f"{out_dir}/detection_counts")
     return {"pairs": stored, "groups": groups, "counts": counts}
 
 
