@@ -436,3 +436,83 @@ select c.id,
   case when ld.id is not null then ld.check_out else c.check_out end check_out
 from listing_catalog c left join lp on lp.id = c.id left join ld on ld.id = c.id
 """
+
+BUILD_IMAGES_SQL = f"""
+with {_LOCATION_NAMES_SQL},
+versions as (select * from detail_feed where id is not null),
+pv as (
+  select id, source_path, source_pos, photos, coalesce(
+      list_filter(list_transform(locations, lambda l, i: {{'i': i - 1, 'l': l}}), lambda x: x.l.type = 'departure')[1],
+      list_transform(locations, lambda l, i: {{'i': i - 1, 'l': l}})[1]) p
+  from versions),
+urls as (
+  select id property_id, source_path, source_pos, u.url url,
+    lower(case when p.l.country is null or p.l.country = '' then 'xx' else p.l.country end) country_code
+  from (select *, unnest(coalesce(photos, [])) u from pv) where u.url is not null and u.url <> '')
+select property_id, url, country_code, '111' feed, false is_deleted from (
+  select *, row_number() over (partition by property_id, url order by source_path desc, source_pos desc) rn
+  from urls) where rn = 1
+"""
+
+BUILD_GUEST_REVIEWS_SQL = f"""
+with {_NEWEST_DETAILS_SQL}, {_PRIMARY_SQL}, {_LOCATION_NAMES_SQL}, {_LISTING_CITY_SQL}, {_KNOWN_SQL}
+select id, attraction property_id, '111' feed,
+  lower(substr(case when reviewer['country'] is null or reviewer['country'] = '' then 'xx'
+                    else reviewer['country'] end, 1, 2)) country_code,
+  coalesce(language_code, 'en') language_code, coalesce(score, 0) score, summary, negative, positive,
+  reviewer['name'] reviewer_name, review_date, checkin_date, checkout_date
+from (
+  select *, row_number() over (partition by id order by source_path desc, source_pos desc) rn
+  from guest_review_feed where id is not null and attraction in (select id from known))
+where rn = 1
+"""
+
+_REVIEW_TIME_SQL = r"""times as (
+  select source_path, source_pos, date, case when ok then
+      make_timestamp(y, mo, d, h, mi, s + f) - to_minutes(zsign * (zh * 60 + zm)) end review_date
+  from (
+    select *, m is not null and try_strptime(y || '-' || mo || '-' || d, '%Y-%m-%d') is not null
+              and h <= 23 and mi <= 59 and s <= 59 and zh <= 23 and zm <= 59 ok
+    from (
+      select source_path, source_pos, date, m,
+        cast(coalesce(nullif(m.y1, ''), m.y2) as integer) y, cast(coalesce(nullif(m.mo1, ''), m.mo2) as integer) mo,
+        cast(coalesce(nullif(m.d1, ''), m.d2) as integer) d, cast(coalesce(nullif(m.h, ''), '0') as integer) h,
+        cast(coalesce(nullif(m.mi, ''), '0') as integer) mi, cast(coalesce(nullif(m.s, ''), '0') as integer) s,
+        coalesce(cast(nullif(m.f, '') as double) / pow(10, length(m.f)), 0) f,
+        case when m.z like '-%' then -1 else 1 end zsign,
+        cast(case when m.z in ('', 'Z') then '0' else substr(m.z, 2, 2) end as integer) zh,
+        cast(case when m.z in ('', 'Z') then '0' else substr(m.z, 5, 2) end as integer) zm
+      from (
+        select source_path, source_pos, date,
+          case when regexp_full_match(date, '(?:(\d{4})-(\d{2})-(\d{2})|(\d{4})(\d{2})(\d{2}))(?:[T ](\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?(Z|[+-]\d{2}:\d{2})?)?')
+            then regexp_extract(date, '^(?:(\d{4})-(\d{2})-(\d{2})|(\d{4})(\d{2})(\d{2}))(?:[T ](\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?(Z|[+-]\d{2}:\d{2})?)?$',
+                                ['y1', 'mo1', 'd1', 'y2', 'mo2', 'd2', 'h', 'mi', 's', 'f', 'z']) end m
+        from (select distinct on (source_path, source_pos) source_path, source_pos, date from review_feed)))))"""
+
+PARSE_REVIEW_TIMES_SQL = f"""
+with {_REVIEW_TIME_SQL}
+select source_path, source_pos, date, review_date from times
+"""
+
+BUILD_REVIEWS_SQL = f"""
+with {_NEWEST_DETAILS_SQL}, {_PRIMARY_SQL}, {_LOCATION_NAMES_SQL}, {_LISTING_CITY_SQL}, {_KNOWN_SQL},
+{_REVIEW_TIME_SQL}
+select r.id, r.attraction property_id, k.country_code, '111' feed,
+  case when r.language is null or r.language = '' then 'en' else substr(r.language, 1, 3) end language_code,
+  coalesce(cast(r.rating as double), 0) score, r.text summary, r.author reviewer_name,
+  r.author_country_code reviewer_country, t.review_date
+from (
+  select *, row_number() over (partition by f.id, k.country_code order by f.source_path desc, f.source_pos desc) rn
+  from review_feed f join known k on k.id = f.attraction where f.id is not null) r
+join known k on k.id = r.attraction
+join times t on t.source_path = r.source_path and t.source_pos = r.source_pos
+where r.rn = 1
+"""
+
+APPLY_SCORE_UPDATES_SQL = """
+select c.id, case when s.id is null or s.breakdown is null then null else to_json(s.breakdown) end review_scores
+from listing_catalog c left join (
+  select id, breakdown from (
+    select *, row_number() over (partition by id order by source_path desc, source_pos desc) rn
+    from score_feed where id is not null) where rn = 1) s on s.id = c.id
+"""
