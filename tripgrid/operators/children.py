@@ -17,7 +17,6 @@ from tripgrid.functions.timeparse import parse_iso_time, stay_date
 from tripgrid.operators.details import FEED_CODE, resolve_listing_city
 from tripgrid.operators.versions import distinct_positions, latest_by_source, newest_details, source_order
 
-REVIEW_ORPHAN = "review {} references an attraction not yet imported"
 PRICE_ORPHAN = "price snapshot references an attraction not yet imported"
 
 

@@ -177,7 +177,7 @@ def ad_feed_manifest(spark: SparkSession, root: str, cfg: FeedConfig = DEFAULT)
     return manifest(files, cfg)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating
 # what the feed queries return; tests compare the Spark jobs with it.
 
 _WS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

@@ -285,7 +285,7 @@ def import_run_counts(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) ->
     return written["run_counts"]
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating
 # what the import queries return; tests compare the Spark jobs with it.
 
 _NEWEST_DETAILS_SQL = """newest as (

@@ -56,7 +56,7 @@ def export_catalog_by_country(spark: SparkSession, root: str) -> DataFrame:
     return back.select("id", "country_code", "updated_at", F.col("country_code").alias("partition"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 
 LISTINGS_IN_COUNTRY_SQL = """
 select id, property_name, city, updated_at from listing_catalog where country_code = 'fr'

@@ -175,7 +175,7 @@ def duplicates_of_listing(spark: SparkSession, root: str, listing_id: str | None
     return pairs.where(F.col("property_id") == F.lit(listing_id)).select("duplicate_id", "score")
 
 
-# Reference SQL (DuckDB): brute-force cosine over every pair of stored points.
+# Expected-result SQL (DuckDB): brute-force cosine over every pair of stored points.
 SEARCH_BY_ID_SQL = """
 with pts as (select property_id, cast(vector as double[]) v from listing_vectors where property_id is not null),
 q as (select v from pts where property_id = (select min(property_id) from pts) limit 1)
