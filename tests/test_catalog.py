@@ -153,3 +153,15 @@ def test_rerun_merges_child_tables(spark):
                  "skip_properties", "price_history"):
         a, b = first[name], second[name].select(*first[name].columns)
         assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect())), name
+
+
+def test_align_schema_pads_orders_and_defaults(spark):
+    from tripgrid.operators.align import align_schema
+    from tripgrid.schemas import LISTING_TABLE
+    df = spark.createDataFrame([("A", 5, "x")], "id string, feed int, not_a_column string")
+    out = align_schema(df, LISTING_TABLE)
+    assert out.columns == LISTING_TABLE.fieldNames() and len(out.columns) == 119
+    row = out.first()
+    assert (row.id, row.feed, row.usd_price, row.is_active, row.kayak_id, row.city) == ("A", 5, 0.0, False, None, None)
+    nulls = align_schema(df, LISTING_TABLE, store_defaults=False).first()
+    assert nulls.usd_price is None and nulls.is_active is None

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.operators import children, details, exports, mutations, versions
+from tripgrid.operators.align import align_schema
 from tripgrid.plans.catalog import DEFAULT_RUN_TS
+from tripgrid.schemas import LISTING_TABLE
 from tripgrid.session import work_dir
 from tripgrid.sources.tables import Tables
 
@@ -22,6 +24,11 @@ def export_tables(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> dict
     known = merged.select("id", "country_code")
     listings = mutations.patch_prices(merged, children.latest_prices(t.price_feed, known),
                                       children.latest_stay_dates(t.price_feed, known))
+    both = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    point = F.when(both, F.concat(F.lit("POINT("), F.col("longitude").cast("string"), F.lit(" "),
+                                  F.col("latitude").cast("string"), F.lit(")")))
+    listings = align_schema(listings.withColumn("latlon", point).withColumn("geography_latlon", point),
+                            LISTING_TABLE)
     return {
         "rental_property": listings,
         "rental_property_localize": details.build_localized(t.detail_feed, t.location_names),
