@@ -34,35 +34,42 @@ def search_documents(df: DataFrame, index: str, id_cols: list[str] | None) -> Da
                      json_safe_payload(df).alias("document"))
 
 
-def _typed(c: Column, dtype: T.DataType) -> Column:
+def _attribute(c: Column, dtype: T.DataType) -> Column:
+    """One typed attribute: its typed member (S, N, BOOL or L), or `NULL: true`.
+
+    Members that are NULL are left out when the item is written as JSON.
+    """
+    missing = c.isNull()
     if isinstance(dtype, T.StringType):
-        v = F.to_json(F.struct(c.alias("S")))
+        key, value = "S", c
     elif isinstance(dtype, T.BooleanType):
-        v = F.to_json(F.struct(c.alias("BOOL")))
+        key, value = "BOOL", c
     elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType)):
-        v = F.to_json(F.struct(c.cast("string").alias("N")))
+        key, value = "N", c.cast("string")
     elif isinstance(dtype, (T.FloatType, T.DoubleType)):
         # Exact decimal text (no exponent, no trailing zeros); NaN has no number form.
-        exact = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,12)").cast("string"), r"(\.\d*?)0+$", "$1"),
+        missing = missing | F.isnan(c)
+        key = "N"
+        value = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,12)").cast("string"), r"(\.\d*?)0+$", "$1"),
                                  r"\.$", "")
-        v = F.when(F.isnan(c), F.lit('{"NULL":true}')).otherwise(F.to_json(F.struct(exact.alias("N"))))
+        value = F.when(~F.isnan(c), value)
     elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        v = F.to_json(F.struct(iso_utc(c).alias("S")))
+        key, value = "S", iso_utc(c)
     elif isinstance(dtype, T.DateType):
-        v = F.to_json(F.struct(F.date_format(c, "yyyy-MM-dd").alias("S")))
+        key, value = "S", F.date_format(c, "yyyy-MM-dd")
     elif isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StringType):
-        v = F.concat(F.lit('{"L":['), F.array_join(F.transform(
-            c, lambda x: F.coalesce(F.to_json(F.struct(x.alias("S"))), F.lit('{"NULL":true}'))), ","), F.lit("]}"))
+        key = "L"
+        value = F.transform(c, lambda x: F.struct(x.alias("S"), F.when(x.isNull(), F.lit(True)).alias("NULL")))
     else:
-        v = F.to_json(F.struct(F.to_json(c).alias("S")))
-    return F.when(c.isNull(), F.lit('{"NULL":true}')).otherwise(v)
+        key, value = "S", F.to_json(c)
+    return F.struct(value.alias(key), F.when(missing, F.lit(True)).alias("NULL"))
 
 
 def kv_items(df: DataFrame, table: str, pk: str, sk_cols: list[str] | None) -> DataFrame:
     """(table, pk, sk, item) with one typed, padded item per row."""
     sk = F.concat_ws("#", *[(iso_utc(F.col(c)) if isinstance(df.schema[c].dataType, T.TimestampType)
                              else F.col(c).cast("string")) for c in sk_cols]) if sk_cols else F.lit(None)
-    parts = [F.concat(F.lit(f'"{f.name}":'), _typed(F.col(f.name), f.dataType)) for f in df.schema.fields]
-    item = F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+    attrs = F.struct(*[_attribute(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
+    item = F.to_json(attrs, {"ignoreNullFields": "true"})
     return df.select(F.lit(table).alias("table"), F.col(pk).cast("string").alias("pk"),
                      sk.cast("string").alias("sk"), item.alias("item"))
