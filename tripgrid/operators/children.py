@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.timeparse import parse_iso_time, stay_date
 from tripgrid.operators.details import FEED_CODE, resolve_listing_city
-from tripgrid.operators.versions import distinct_positions, latest_by_source, newest_details, source_order
+from tripgrid.operators.versions import (GEO_FIELDS, distinct_positions, latest_by_source, newest_details,
+                                          source_order)
 
 PRICE_ORPHAN = "price snapshot references an attraction not yet imported"
 
@@ -26,7 +27,7 @@ def known_listings(catalog: DataFrame, details: DataFrame, location_names: DataF
     The country is that of the listing's newest detail version, else the
     stored catalog value.
     """
-    fresh = resolve_listing_city(newest_details(details), location_names) \
+    fresh = resolve_listing_city(newest_details(details, GEO_FIELDS), location_names) \
         .select("id", F.col("country_code").alias("_d_cc"))
     stored = catalog.select("id", F.col("country_code").alias("_c_cc"))
     both = stored.join(fresh, "id", "full_outer")

@@ -58,7 +58,14 @@ def latest_detail_versions(detail: DataFrame) -> DataFrame:
     return out.select("id", "source_path", "source_pos", "versions")
 
 
-def newest_details(detail: DataFrame) -> DataFrame:
-    """The full newest detail record of every non-NULL listing id."""
-    cols = [c for c in detail.columns if c != "id"]
+# Detail fields each consumer reads; passing them keeps the others (long
+# descriptions above all) out of the shuffle, since Catalyst cannot prune fields
+# inside the aggregated record.
+GEO_FIELDS = ("locations",)
+PROPERTY_FIELDS = ("name", "locations", "urls", "supported_languages", "photos", "categories", "ratings", "badges")
+
+
+def newest_details(detail: DataFrame, fields=None) -> DataFrame:
+    """The newest detail record of every non-NULL listing id (``fields`` only, if given)."""
+    cols = [c for c in detail.columns if c != "id"] if fields is None else list(fields)
     return latest_by_source(detail.where(F.col("id").isNotNull()), ["id"], cols)

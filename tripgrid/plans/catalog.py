@@ -30,20 +30,20 @@ def latest_detail_versions(spark: SparkSession, root: str) -> DataFrame:
     return versions.latest_detail_versions(Tables(spark, root).detail_feed)
 
 
-def _newest(spark, root):
-    return versions.newest_details(Tables(spark, root).detail_feed)
+def _newest(spark, root, fields):
+    return versions.newest_details(Tables(spark, root).detail_feed, fields)
 
 
 def primary_location(spark: SparkSession, root: str) -> DataFrame:
-    return details.primary_location(_newest(spark, root))
+    return details.primary_location(_newest(spark, root, versions.GEO_FIELDS))
 
 
 def display_names(spark: SparkSession, root: str) -> DataFrame:
-    return details.display_names(_newest(spark, root))
+    return details.display_names(_newest(spark, root, ["name"]))
 
 
 def listing_slugs(spark: SparkSession, root: str) -> DataFrame:
-    return details.listing_slugs(details.display_names(_newest(spark, root)))
+    return details.listing_slugs(details.display_names(_newest(spark, root, ["name"])))
 
 
 def resolve_location_names(spark: SparkSession, root: str) -> DataFrame:
@@ -55,12 +55,14 @@ def resolve_country_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_listing_city(spark: SparkSession, root: str) -> DataFrame:
-    return details.resolve_listing_city(_newest(spark, root), Tables(spark, root).location_names)
+    newest = _newest(spark, root, versions.GEO_FIELDS)
+    return details.resolve_listing_city(newest, Tables(spark, root).location_names)
 
 
 def build_properties(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return details.build_properties(versions.newest_details(t.detail_feed), t.location_names, t.country_names)
+    newest = versions.newest_details(t.detail_feed, versions.PROPERTY_FIELDS)
+    return details.build_properties(newest, t.location_names, t.country_names)
 
 
 def build_localized(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +76,7 @@ def build_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_location_stubs(spark: SparkSession, root: str) -> DataFrame:
-    return details.build_location_stubs(_newest(spark, root))
+    return details.build_location_stubs(_newest(spark, root, versions.GEO_FIELDS))
 
 
 def _known(t: Tables) -> DataFrame:
@@ -155,7 +157,8 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str, partition_by: str
 def upsert_listings(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Merge the newest details into the catalog and write the merged table to a new folder."""
     t = Tables(spark, root)
-    props = details.build_properties(versions.newest_details(t.detail_feed), t.location_names, t.country_names)
+    newest = versions.newest_details(t.detail_feed, versions.PROPERTY_FIELDS)
+    props = details.build_properties(newest, t.location_names, t.country_names)
     merged = mutations.upsert_listings(t.listing_catalog, props, run_ts)
     out = _write_read(spark, merged, work_dir(spark, "upsert_listings") + "/listing_catalog")
     return out.select(*merged.columns)
@@ -167,7 +170,7 @@ class ImportRun:
     def __init__(self, spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS):
         t = Tables(spark, root)
         self.spark, self.t, self.run_ts = spark, t, run_ts
-        newest = versions.newest_details(t.detail_feed)
+        newest = versions.newest_details(t.detail_feed, versions.PROPERTY_FIELDS)
         self.props = details.build_properties(newest, t.location_names, t.country_names)
         self.merged = mutations.upsert_listings(t.listing_catalog, self.props, run_ts)
 

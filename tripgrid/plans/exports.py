@@ -18,7 +18,7 @@ def export_tables(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> dict
     """The imported tables to export: listings with refreshed prices, localized
     rows, images, both review layouts, price snapshots and skips."""
     t = Tables(spark, root)
-    newest = versions.newest_details(t.detail_feed)
+    newest = versions.newest_details(t.detail_feed, versions.PROPERTY_FIELDS)
     props = details.build_properties(newest, t.location_names, t.country_names)
     merged = mutations.upsert_listings(t.listing_catalog, props, run_ts).checkpoint()
     known = merged.select("id", "country_code")

@@ -53,7 +53,7 @@ def create_collection(spark: SparkSession, path: str) -> None:
 def import_vectors(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER) -> DataFrame:
     """Embed every listing's newest record and upsert one point per listing."""
     t = Tables(spark, root)
-    newest = versions.newest_details(t.detail_feed)
+    newest = versions.newest_details(t.detail_feed, versions.PROPERTY_FIELDS)
     texts = vectors.record_texts(newest, t.location_names)
     embedded = vectors.embed(texts, encoder).withColumn("point_id", uuid5(F.col("property_id")))
     props = details.build_properties(newest, t.location_names, t.country_names)
