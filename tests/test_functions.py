@@ -27,8 +27,9 @@ def test_void_and_strip(spark):
 
 
 def test_number_text(spark):
-    got = col_values(spark, [170.0, 170.5, 254.05, None], lambda c: text.number_text(c, False), "double")
-    assert got == ["170", "170.5", "254.05", "void"]
+    values = [170.0, 170.5, 254.05, None, 12345678.5, 1e7]
+    got = col_values(spark, values, lambda c: text.number_text(c, False), "double")
+    assert got == ["170", "170.5", "254.05", "void", "12345678.5", "10000000"]
     kept = col_values(spark, [170.0, 254.05], lambda c: text.number_text(c, True), "double")
     assert kept == ["170.0", "254.05"]
 

@@ -47,9 +47,14 @@ def number_text(x: Column, keep_zero_fraction: bool) -> Column:
     whole_text = F.format_string("%d", x.cast("long"))
     if keep_zero_fraction:
         whole_text = F.concat(whole_text, F.lit(".0"))
+    shortest = x.cast("string")
+    # The JVM switches to exponent form from 1e7; spell such values out in full.
+    plain = F.regexp_replace(F.regexp_replace(shortest.cast("decimal(38,12)").cast("string"), r"(\.\d*?)0+$", "$1"),
+                             r"\.$", "")
     return (F.when(x.isNull(), F.lit(VOID))
             .when(whole, whole_text)
-            .otherwise(x.cast("string")))
+            .when(shortest.contains("E") & (F.abs(x) >= F.lit(1.0)), plain)
+            .otherwise(shortest))
 
 
 def url_component(c: Column) -> Column:

@@ -268,3 +268,58 @@ select campaign_type, id, line_no, part,
        else '{DEFAULT.page_prefix}_' || series || '_part' || part || '.csv' end file_name
 from parted
 """
+
+
+def _num_sql(x: str, keep_zero: bool) -> str:
+    whole = f"cast(cast({x} as bigint) as varchar)" + (" || '.0'" if keep_zero else "")
+    return f"case when {x} is null then 'void' when {x} = floor({x}) then {whole} else cast({x} as varchar) end"
+
+
+_FEED_ROWS_SQL = f"""{_ELIGIBLE_SQL},
+rows as (
+  select e.id, e.continent, e.ad_url, c.booking_id, c.property_name, c.usd_price,
+    {_void_sql('c.city')} city, {_void_sql('c.state')} state,
+    coalesce(m.country, 'void') country, coalesce(m.tier, 'void') tier, coalesce(m.region, 'void') region,
+    {_first_usable_sql('c.activity_categories')} category, {_first_usable_sql('c.images')} image_url,
+    (select min(score) from score_ladder s where s.score >= c.usd_price) score
+  from eligible e join listing_catalog c on c.id = e.id
+  left join markets m on m.country_key = upper({_strip_sql('c.country_code')})),
+described as (
+  select *,
+    case when booking_id is null or booking_id = '' then 'Discover'
+         else ['Discover', 'Explore', 'Enjoy', 'Experience', 'Book'][
+           cast(list_sum(list_transform(string_split(booking_id, ''), lambda ch: unicode(ch))) % 5 as integer) + 1]
+    end opener,
+    case when category = 'void' then 'experience' else lower({_strip_sql("replace(category, '_', ' ')")}) end phrase,
+    concat_ws(', ', nullif(city, 'void'), nullif(country, 'void')) place
+  from rows)"""
+
+PAGE_FEED_ROWS_SQL = f"""
+with {_FEED_ROWS_SQL}
+select id, continent, ad_url page_url, concat_ws(';', 'SINGLE_PRODUCT', city, country, 'void',
+  case when usd_price is null then 'void' when usd_price < 200 then 'segments 1' when usd_price < 500 then 'segments 2'
+       when usd_price < 1000 then 'segments 3' when usd_price < 5000 then 'segments 4' else 'segments 5' end,
+  {_num_sql('usd_price', False)}, {_num_sql('score', False)}, 'void', '{DEFAULT.partner}', continent, tier,
+  'property', region) custom_label
+from rows
+"""
+
+AD_DESCRIPTIONS_SQL = f"""
+with {_FEED_ROWS_SQL}
+select id, case when place = '' then opener || ' this ' || phrase || ' experience.'
+                else opener || ' this ' || phrase || ' in ' || place || '.' end description
+from described
+"""
+
+REMARKETING_ROWS_SQL = f"""
+with {_FEED_ROWS_SQL}
+select id, booking_id property_id, property_name,
+  ad_url || '?origin=csv_feed&score=' || {_num_sql('score', True)} final_url, image_url,
+  city || ', ' || state || ', ' || country destination_name,
+  case when place = '' then opener || ' this ' || phrase || ' experience.'
+       else opener || ' this ' || phrase || ' in ' || place || '.' end description,
+  case when usd_price is null then 'void' else cast(cast(round_even(usd_price, 0) as bigint) as varchar) || ' USD' end
+    price,
+  'void' star_rating, category
+from described
+"""
