@@ -139,14 +139,13 @@ def apply_score_updates(spark: SparkSession, root: str) -> DataFrame:
 def _write_read(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to a new ``path`` and read it back.
 
-    A partitioned write is range-partitioned on (partition column, id) first:
-    each task then holds one or two partition values, so the table gets about
-    one file per task instead of one per task and value, and a large partition
-    value is still spread over many tasks.
+    A partitioned write is rebalanced on the partition column first: one
+    shuffle groups each value into few tasks (few files per partition instead
+    of one per task and value), and the adaptive planner splits a value that is
+    too large for one task and merges small ones.
     """
     if partition_by:
-        order = [partition_by] + (["id"] if "id" in df.columns else [])
-        df = df.repartitionByRange(*order)
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -255,9 +254,11 @@ def run_counts(run: ImportRun, tables: dict[str, DataFrame]) -> DataFrame:
     def metric(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
 
-    inserted = run.props.join(t.listing_catalog.select("id"), "id", "left_anti")
+    # Counting listing ids needs only the newest-version keys, not the built rows.
+    upserted = versions.latest_detail_versions(t.detail_feed).select("id")
+    inserted = upserted.join(t.listing_catalog.select("id"), "id", "left_anti")
     parts = [
-        metric("listings_upserted", run.props),
+        metric("listings_upserted", upserted),
         metric("listings_inserted", inserted),
         metric("localized_rows", tables["rental_property_localize"]),
         metric("image_rows", tables["property_image_meta"]),

@@ -44,7 +44,7 @@ def write_by_country(catalog: DataFrame, table_dir: str) -> None:
     A missing table is created; rows of a country replace only that country's
     partition, so partitions of other countries are left alone.
     """
-    (catalog.repartitionByRange("country_code", "id").write.mode("overwrite")
+    (catalog.hint("rebalance", "country_code").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("country_code").parquet(table_dir))
 
