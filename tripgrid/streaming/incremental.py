@@ -291,3 +291,19 @@ class StreamResults:
     def skips(self) -> DataFrame:
         known = self.known().select("id")
         return children.build_skips(self._state("held_reviews"), self._state("held_prices"), known)
+
+
+def import_incremental(spark: SparkSession, landing_dir: str, data_root: str, work: str, run_ts,
+                       max_files_per_trigger: int | None = None) -> StreamResults:
+    """Apply every drop file now in ``landing_dir`` to the state under ``work``.
+
+    ``data_root`` supplies the stored catalog and lookup tables. Progress is kept
+    in ``work`` (stream checkpoint and state), so calling this again later
+    applies only files that arrived since. Returns accessors for the listing
+    rows, price history, reviews and skips of the latest committed state.
+    """
+    from tripgrid.sources.tables import Tables
+    t = Tables(spark, data_root)
+    job = IncrementalImport(spark, f"{work.rstrip('/')}/state", t.listing_catalog, t.location_names)
+    run_stream(spark, landing_dir, f"{work.rstrip('/')}/checkpoint", job, max_files_per_trigger)
+    return StreamResults(job, t.listing_catalog, t.location_names, t.country_names, run_ts)
