@@ -41,11 +41,10 @@ def preview_listings(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 def write_by_country(catalog: DataFrame, table_dir: str) -> None:
     """Write catalog rows into a country-partitioned table.
 
-    A missing table is created; rows of a country replace only that country's
-    partition, so partitions of other countries are left alone.
+    A missing table is created and a country without a partition gets one;
+    rows are appended, so existing partitions and files are never removed.
     """
-    (catalog.hint("rebalance", "country_code").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    (catalog.hint("rebalance", "country_code").write.mode("append")
      .partitionBy("country_code").parquet(table_dir))
 
 

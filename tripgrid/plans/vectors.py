@@ -140,17 +140,22 @@ def search_similar(spark: SparkSession, root: str, listing_id: str | None = None
 
 
 def run_duplicate_detection(spark: SparkSession, root: str, out_dir: str) -> dict[str, DataFrame]:
-    """Replace the duplicate pair table, derive groups and report both counts."""
+    """Recompute the whole duplicate pair table, derive groups and report both counts.
+
+    Each run writes a complete new pair table into its own run folder, which
+    replaces the previous run's table for readers; earlier folders are never
+    modified or removed.
+    """
     pairs = duplicates.similar_pairs(Tables(spark, root).listing_vectors)
-    pairs.write.mode("overwrite").parquet(f"{out_dir}/property_duplicate_groups")
+    pairs.write.mode("errorifexists").parquet(f"{out_dir}/property_duplicate_groups")
     stored = spark.read.parquet(f"{out_dir}/property_duplicate_groups")
     groups = duplicates.duplicate_groups(stored)
-    groups.write.mode("overwrite").parquet(f"{out_dir}/duplicate_groups")
+    groups.write.mode("errorifexists").parquet(f"{out_dir}/duplicate_groups")
     groups = spark.read.parquet(f"{out_dir}/duplicate_groups")
     counts = stored.agg(F.count(F.lit(1)).alias("value")).select(F.lit("pairs").alias("metric"), "value") \
         .unionByName(groups.agg(F.countDistinct("group_id").alias("value"))
                      .select(F.lit("groups").alias("metric"), "value"))
-    counts.write.mode("overwrite").parquet(f"{out_dir}/detection_counts")
+    counts.write.mode("errorifexists").parquet(f"{out_dir}/detection_counts")
     counts = spark.read.parquet(f"{out_dir}/detection_counts")
     return {"pairs": stored, "groups": groups, "counts": counts}
 

@@ -14,11 +14,12 @@ State is a set of small Parquet tables per committed batch:
   and newest snapshot with a stay date per listing, over all rows seen;
 - `reviews`: newest matched review per (review id, listing id);
 - `held_reviews`, `held_prices`: whole orphan rows, retried every batch;
-- `history/batch_id=N`: price snapshots matched in batch N, written once.
+- `history`: price snapshots matched in that batch, written once.
 
 A batch writes a new state version and then a commit marker; a batch id at
 or below the last marker is skipped, so replays and restarts from the stream
-checkpoint never apply a file twice. Listing rows, price history, reviews and
+checkpoint never apply a file twice. Price history is the union of the
+`history` tables of all committed versions. Listing rows, price history, reviews and
 skips are derived from the latest committed version on read.
 """
 
@@ -67,9 +68,14 @@ def _feed(batch: DataFrame, feed: str) -> DataFrame:
 
 
 class StreamState:
-    """Versioned state tables of one incremental import."""
+    """Versioned state tables of one incremental import.
 
-    TABLES = ("details", "scores", "prices", "dates", "reviews", "held_reviews", "held_prices")
+    Every batch attempt writes its tables into a folder of its own
+    (`v<batch>-<attempt>`); committing a batch writes one marker file
+    `commits/<batch>.json` naming that folder. Nothing is ever overwritten or
+    deleted: a crashed attempt leaves an unreferenced folder and the retry
+    writes a new one.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
@@ -78,12 +84,8 @@ class StreamState:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self.fs = self._Path(self.dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def committed(self) -> int:
-        """The last committed batch id, -1 before the first batch."""
-        marker = self._Path(f"{self.dir}/_committed")
-        if not self.fs.exists(marker):
-            return -1
-        stream = self.fs.open(marker)
+    def _read_text(self, path) -> str:
+        stream = self.fs.open(path)
         try:
             data = bytearray()
             buf = stream.read()
@@ -92,38 +94,51 @@ class StreamState:
                 buf = stream.read()
         finally:
             stream.close()
-        return int(json.loads(bytes(data).decode("utf-8"))["batch_id"])
+        return bytes(data).decode("utf-8")
+
+    def commits(self) -> list[dict]:
+        """Commit records of every committed batch, in batch order."""
+        folder = self._Path(f"{self.dir}/commits")
+        if not self.fs.exists(folder):
+            return []
+        names = sorted(s.getPath().getName() for s in self.fs.listStatus(folder)
+                       if s.getPath().getName().endswith(".json"))
+        return [json.loads(self._read_text(self._Path(f"{self.dir}/commits/{n}"))) for n in names]
+
+    def last_commit(self) -> dict | None:
+        done = self.commits()
+        return done[-1] if done else None
 
-    def commit(self, batch_id: int) -> None:
-        tmp = self._Path(f"{self.dir}/_committed.{uuid.uuid4().hex}")
-        out = self.fs.create(tmp, True)
+    def committed(self) -> int:
+        """The last committed batch id, -1 before the first batch."""
+        last = self.last_commit()
+        return -1 if last is None else int(last["batch_id"])
+
+    def new_version(self, batch_id: int) -> str:
+        return f"v{batch_id}-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, batch_id: int, version: str) -> None:
+        marker = self._Path(f"{self.dir}/commits/{batch_id:020d}.json")
+        out = self.fs.create(marker, False)
         try:
-            out.write(bytearray(json.dumps({"batch_id": batch_id}).encode("utf-8")))
+            out.write(bytearray(json.dumps({"batch_id": batch_id, "version": version}).encode("utf-8")))
         finally:
             out.close()
-        final = self._Path(f"{self.dir}/_committed")
-        if self.fs.exists(final):
-            self.fs.delete(final, False)
-        if not self.fs.rename(tmp, final):
-            raise RuntimeError("could not commit stream state")
-
-    def table(self, name: str, version: int, schema: T.StructType) -> DataFrame:
-        if version < 0:
+
+    def table(self, name: str, version: str | None, schema: T.StructType) -> DataFrame:
+        if version is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.dir}/v{version}/{name}")
+        return self.spark.read.schema(schema).parquet(f"{self.dir}/{version}/{name}")
 
-    def write(self, name: str, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.dir}/v{version}/{name}")
+    def write(self, name: str, version: str, df: DataFrame) -> None:
+        df.write.mode("errorifexists").parquet(f"{self.dir}/{version}/{name}")
 
     def history(self, schema: T.StructType) -> DataFrame:
         """Matched snapshots of every committed batch."""
-        last = self.committed()
-        path = f"{self.dir}/history"
-        if last < 0 or not self.fs.exists(self._Path(path)):
+        paths = [f"{self.dir}/{c['version']}/history" for c in self.commits()]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        h = self.spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])) \
-                           .parquet(path)
-        return h.where(F.col("batch_id") <= last).drop("batch_id")
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def _schema_of(df: DataFrame) -> T.StructType:
@@ -158,28 +173,30 @@ class IncrementalImport:
         self.history_schema = self.schemas["held_prices"]
 
     def current(self, name: str) -> DataFrame:
-        return self.state.table(name, self.state.committed(), self.schemas[name])
+        last = self.state.last_commit()
+        return self.state.table(name, None if last is None else last["version"], self.schemas[name])
 
     def known_ids(self, details_state: DataFrame) -> DataFrame:
         return self.catalog_ids.unionByName(details_state.select("id")).distinct()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         st = self.state
-        last = st.committed()
-        if batch_id <= last:
+        last = st.last_commit()
+        if last is not None and batch_id <= int(last["batch_id"]):
             return  # already applied; a replay after restart changes nothing
+        version = st.new_version(batch_id)
         rows = batch.dropDuplicates(["feed", "source_path", "source_pos"]).persist()
         try:
-            self._apply(rows, batch_id, last)
+            self._apply(rows, version, None if last is None else last["version"])
         finally:
             rows.unpersist()
-        st.commit(batch_id)
+        st.commit(batch_id, version)
 
     def _merge_latest(self, old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
         both = old.unionByName(new.select(*old.columns))
         return latest_by_source(both, keys, [c for c in old.columns if c not in keys]).select(*old.columns)
 
-    def _apply(self, rows: DataFrame, v: int, last: int) -> None:
+    def _apply(self, rows: DataFrame, v: str, last: str | None) -> None:
         st, sch = self.state, self.schemas
 
         def prev(name):
@@ -209,7 +226,7 @@ class IncrementalImport:
         cand_p = prev("held_prices").unionByName(pr.where(F.col("id").isNotNull()).drop("arrived_at")) \
                                     .dropDuplicates(["source_path", "source_pos"])
         matched_p = cand_p.join(known, "id", "left_semi")
-        matched_p.write.mode("overwrite").parquet(f"{st.dir}/history/batch_id={v}")
+        st.write("history", v, matched_p)
         held_p = cand_p.join(known, "id", "left_anti")
         st.write("held_prices", v, held_p)
 
