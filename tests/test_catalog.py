@@ -165,3 +165,19 @@ def test_align_schema_pads_orders_and_defaults(spark):
     assert (row.id, row.feed, row.usd_price, row.is_active, row.kayak_id, row.city) == ("A", 5, 0.0, False, None, None)
     nulls = align_schema(df, LISTING_TABLE, store_defaults=False).first()
     assert nulls.usd_price is None and nulls.is_active is None
+
+
+def test_create_missing_tables_leaves_existing_alone(spark):
+    from tripgrid.operators.align import align_schema, create_missing_tables
+    from tripgrid.schemas import COUNTRY_PARTITIONED, STORED_TABLES
+    from tripgrid.session import work_dir
+    folder = work_dir(spark, "tables")
+    existing = align_schema(spark.createDataFrame([("X1", "no")], "property_id string, country_code string"),
+                            STORED_TABLES["skip_properties"])
+    existing.write.parquet(folder + "/skip_properties")
+    created = create_missing_tables(spark, folder, STORED_TABLES, COUNTRY_PARTITIONED)
+    assert sorted(created) == sorted(n for n in STORED_TABLES if n != "skip_properties")
+    assert spark.read.parquet(folder + "/skip_properties").count() == 1
+    listing = spark.read.schema(STORED_TABLES["rental_property"]).parquet(folder + "/rental_property")
+    assert listing.count() == 0 and len(listing.columns) == 119
+    assert create_missing_tables(spark, folder, STORED_TABLES, COUNTRY_PARTITIONED) == []

@@ -33,3 +33,22 @@ def align_schema(df: DataFrame, schema: T.StructType, store_defaults: bool = Tru
         else:
             cols.append(F.lit(default_for(f, store_defaults)).cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def create_missing_tables(spark, folder: str, schemas: dict, partitioned=frozenset()) -> list[str]:
+    """Create an empty Parquet table for every name in ``schemas`` that has no
+    folder under ``folder`` yet; existing tables are left alone. Returns the
+    names created."""
+    jvm = spark.sparkContext._jvm
+    created = []
+    for name, schema in schemas.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+            continue
+        writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+        if name in partitioned and "country_code" in schema.fieldNames():
+            writer = writer.partitionBy("country_code")
+        writer.parquet(path)
+        created.append(name)
+    return created

@@ -183,3 +183,40 @@ _LISTING_TYPES = {
 _TYPE_OF = {name: dtype for dtype, names in _LISTING_TYPES.items() for name in names.split()}
 
 LISTING_TABLE = T.StructType([T.StructField(c, _TYPE_OF.get(c, T.StringType())) for c in LISTING_TABLE_COLUMNS])
+
+
+def _stored(columns: str, typed: dict) -> T.StructType:
+    """A stored table's schema from its column order; unlisted columns are text."""
+    type_of = {name: dtype for dtype, names in typed.items() for name in names.split()}
+    return T.StructType([T.StructField(c, type_of.get(c, T.StringType())) for c in columns.split()])
+
+
+# Stored child tables, columns in table order.
+STORED_TABLES = {
+    "rental_property": LISTING_TABLE,
+    "property_image_meta": _stored(
+        "id property_id feed url path label captions confidence image_quality_score predictions width height "
+        "country_code s3_url has_s3_url is_vector_generated is_deleted updated_at",
+        {T.LongType(): "id", T.DoubleType(): "confidence image_quality_score", T.IntegerType(): "width height",
+         T.BooleanType(): "has_s3_url is_vector_generated is_deleted", T.TimestampType(): "updated_at"}),
+    "property_reviews": _stored(
+        "id property_id feed country_code language_code score summary negative positive reviewer review_date "
+        "checkin_date checkout_date updated_at",
+        {T.DoubleType(): "score", T.TimestampType(): "review_date checkin_date checkout_date updated_at"}),
+    "rental_property_localize": _stored(
+        "id property_id address captions display feature_summary feed language policies property_description "
+        "area_description property_name property_type room_arrangement property_slug country_code is_translated "
+        "created_at updated_at",
+        {T.LongType(): "id", T.IntegerType(): "feed", T.BooleanType(): "is_translated",
+         T.TimestampType(): "created_at updated_at"}),
+    "price_history": _stored(
+        "id property_id price check_in check_out created_at feed country_code",
+        {T.LongType(): "id", T.DateType(): "check_in check_out", T.TimestampType(): "created_at"}),
+    "skip_properties": _stored(
+        "id property_id feed reason location_id updated_at updated_by",
+        {T.LongType(): "id", T.TimestampType(): "updated_at"}),
+}
+
+# Stored tables split into one partition per country code.
+COUNTRY_PARTITIONED = frozenset({"rental_property", "rental_property_localize", "property_image_meta",
+                                 "property_reviews", "price_history"})
