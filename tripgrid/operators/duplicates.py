@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripgrid.session import materialize
+
 THRESHOLD = 0.95
 LIMIT = 500
 TILE_SIZE = 2048
@@ -176,12 +178,13 @@ def components(edges: DataFrame, src: str = "property_id", dst: str = "duplicate
 
     Minimum-label propagation with pointer jumping: every round a node takes
     the smallest label among itself, its neighbours and its label's label.
-    Each round is checkpointed; it stops when no label changes.
+    Each round is written to the shared folder; it stops when no label changes.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    e = materialize(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
     labels = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")) \
-              .withColumnRenamed("a", "node").checkpoint()
+              .withColumnRenamed("a", "node")
+    labels = materialize(labels, "labels")
     for _ in range(max_rounds):
         via_nbr = e.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b") \
                    .groupBy("a").agg(F.min("nl").alias("m1")).withColumnRenamed("a", "node")
@@ -189,7 +192,7 @@ def components(edges: DataFrame, src: str = "property_id", dst: str = "duplicate
         nxt = jump.join(via_nbr, "node", "left").select(
             "node", F.least("label", F.coalesce("m1", "label"), F.coalesce("m2", "label")).alias("new"),
             "label")
-        nxt = nxt.checkpoint()
+        nxt = materialize(nxt, "labels")
         changed = nxt.where(F.col("new") != F.col("label")).limit(1).count()
         labels = nxt.select("node", F.col("new").alias("label"))
         if changed == 0:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.operators import feeds, publish, sharding
-from tripgrid.session import work_dir
+from tripgrid.session import materialize, work_dir
 from tripgrid.sources.tables import Tables
 
 PAGE_HEADERS = [("page_url", "Page URL"), ("custom_label", "Custom label")]
@@ -133,8 +133,8 @@ def run_ad_feeds(spark: SparkSession, root: str, out_dir: str, cfg: FeedConfig =
     rows = feeds.feed_listings(t.listing_catalog, t.market_dims, ladder, cfg.site, cfg.partner)
     carry = ("ad_url", "custom_label", "booking_id", "property_name", "final_url", "image_url",
              "destination_name", "description", "price", "star_rating", "category")
-    full = feed_lines(rows, cfg, carry).withColumnRenamed("ad_url", "page_url") \
-        .withColumnRenamed("booking_id", "property_id").checkpoint()
+    full = materialize(feed_lines(rows, cfg, carry).withColumnRenamed("ad_url", "page_url")
+                       .withColumnRenamed("booking_id", "property_id"), "feed-lines")
     lines = full.select("campaign_type", "file_name", "continent", "id")
     publish.write_named_csv(full.where(F.col("campaign_type") == "page"), out_dir, "file_name", "line_no",
                             PAGE_HEADERS)
@@ -142,7 +142,7 @@ def run_ad_feeds(spark: SparkSession, root: str, out_dir: str, cfg: FeedConfig =
                             REMARKETING_HEADERS)
     files = lines.groupBy("campaign_type", "file_name", "continent").agg(
         F.count(F.lit(1)).alias("rows"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    files = files.checkpoint()
+    files = materialize(files, "feed-files")
     if files.where(F.col("campaign_type") == "remarketing").limit(1).count() == 0:
         empty = f"{cfg.remarketing_prefix}_part1.csv"
         header = ",".join(h for _, h in REMARKETING_HEADERS)

@@ -10,7 +10,7 @@ from tripgrid.operators import children, details, exports, mutations, versions
 from tripgrid.operators.align import align_schema
 from tripgrid.plans.catalog import DEFAULT_RUN_TS
 from tripgrid.schemas import LISTING_TABLE
-from tripgrid.session import work_dir
+from tripgrid.session import materialize, work_dir
 from tripgrid.sources.tables import Tables
 
 
@@ -20,7 +20,7 @@ def export_tables(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> dict
     t = Tables(spark, root)
     newest = versions.newest_details(t.detail_feed, versions.PROPERTY_FIELDS)
     props = details.build_properties(newest, t.location_names, t.country_names)
-    merged = mutations.upsert_listings(t.listing_catalog, props, run_ts).checkpoint()
+    merged = materialize(mutations.upsert_listings(t.listing_catalog, props, run_ts), "export-listings")
     known = merged.select("id", "country_code")
     listings = mutations.patch_prices(merged, children.latest_prices(t.price_feed, known),
                                       children.latest_stay_dates(t.price_feed, known))
@@ -66,7 +66,7 @@ def load_search_index(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) ->
     for name, df in tables.items():
         part = exports.search_documents(df, name, SEARCH_IDS[name])
         docs = part if docs is None else docs.unionByName(part)
-    docs = docs.checkpoint()
+    docs = materialize(docs, "search-docs")
     out = work_dir(spark, "search_index")
     docs.select("index", F.concat_ws("\n", "action", "document").alias("value")) \
         .write.partitionBy("index").text(out)
@@ -81,6 +81,6 @@ def load_key_value(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> Dat
         pk, sk = KV_KEYS[name]
         part = exports.kv_items(df, name, pk, sk)
         items = part if items is None else items.unionByName(part)
-    items = items.checkpoint()
+    items = materialize(items, "kv-items")
     items.write.partitionBy("table").json(work_dir(spark, "key_value"))
     return items

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.ids import uuid5
 from tripgrid.operators import details, duplicates, mutations, vectors, versions
-from tripgrid.session import work_dir
+from tripgrid.session import materialize, work_dir
 from tripgrid.sources.tables import Tables
 
 DEFAULT_ENCODER = vectors.HashingEncoder()
@@ -82,7 +82,7 @@ def sync_plan(catalog: DataFrame, stored: DataFrame) -> DataFrame:
 def run_sync(spark: SparkSession, catalog: DataFrame, stored: DataFrame, out_path: str,
              encoder=DEFAULT_ENCODER) -> DataFrame:
     """Write the synced collection to ``out_path``; return the sync plan."""
-    plan = sync_plan(catalog, stored).checkpoint()
+    plan = materialize(sync_plan(catalog, stored), "sync-plan")
     added = plan.where(F.col("action") == "added").select("property_id")
     texts = vectors.embedding_texts(catalog.join(added.withColumnRenamed("property_id", "id"), "id", "left_semi"))
     new_points = vectors.embed(texts, encoder).select(
@@ -174,7 +174,7 @@ def approx_duplicate_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicates_of_listing(spark: SparkSession, root: str, listing_id: str | None = None) -> DataFrame:
     """A listing's duplicates; without ``listing_id``, those of the smallest id that has any."""
-    pairs = duplicates.similar_pairs(Tables(spark, root).listing_vectors).checkpoint()
+    pairs = materialize(duplicates.similar_pairs(Tables(spark, root).listing_vectors), "pairs")
     if listing_id is None:
         listing_id = pairs.agg(F.min("property_id")).first()[0]
     return pairs.where(F.col("property_id") == F.lit(listing_id)).select("duplicate_id", "score")

@@ -72,3 +72,16 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df, name: str = "step"):
+    """Write ``df`` once to a new Parquet table in the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, but computes the plan only once (an
+    uncached `DataFrame.checkpoint()` runs it twice), and the table survives
+    lost executors because it lives in shared storage.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
