@@ -181,3 +181,14 @@ def test_create_missing_tables_leaves_existing_alone(spark):
     listing = spark.read.schema(STORED_TABLES["rental_property"]).parquet(folder + "/rental_property")
     assert listing.count() == 0 and len(listing.columns) == 119
     assert create_missing_tables(spark, folder, STORED_TABLES, COUNTRY_PARTITIONED) == []
+
+
+def test_single_pass_price_patch_matches_separate_picks(spark):
+    root = data("sf0.01")
+    run = catalog_jobs.ImportRun(spark, root)
+    known = run.merged.select("id")
+    prices, dates = children.latest_price_and_dates(run.t.price_feed, known)
+    assert sorted(map(tuple, prices.collect())) == sorted(map(tuple, children.latest_prices(run.t.price_feed, known)
+                                                              .select("id", "currency", "usd_price").collect()))
+    assert sorted(map(tuple, dates.collect()), key=repr) == sorted(
+        map(tuple, children.latest_stay_dates(run.t.price_feed, known).collect()), key=repr)

@@ -120,6 +120,30 @@ def latest_stay_dates(prices: DataFrame, known_ids: DataFrame) -> DataFrame:
                        F.date_format("co", "yyyy-MM-dd").alias("check_out"))
 
 
+def latest_price_and_dates(prices: DataFrame, known_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`latest_prices` and `latest_stay_dates` from one pass over the price feed.
+
+    One grouped aggregate carries two `max_by`s whose ordering is NULL for rows
+    that do not qualify, so each picks the newest qualifying snapshot; the
+    price feed is scanned and shuffled once instead of twice.
+    """
+    cur, total = F.col("price.currency"), F.col("price.total")
+    url = F.col("urls.web.detail")
+    ci, co = stay_date(url, "start_date"), stay_date(url, "end_date")
+    priced = cur.isNotNull() & (cur != "") & total.isNotNull()
+    order = source_order()
+    best = prices.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max_by(F.struct(cur.alias("currency"), total.alias("usd_price")), F.when(priced, order)).alias("_p"),
+        F.max_by(F.struct(ci.alias("ci"), co.alias("co")), F.when(ci.isNotNull() | co.isNotNull(), order))
+        .alias("_d"))
+    best = best.join(known_ids.select("id"), "id", "left_semi")
+    latest = best.where(F.col("_p").isNotNull()).select("id", "_p.currency", "_p.usd_price")
+    dates = best.where(F.col("_d").isNotNull()).select(
+        "id", F.date_format("_d.ci", "yyyy-MM-dd").alias("check_in"),
+        F.date_format("_d.co", "yyyy-MM-dd").alias("check_out"))
+    return latest, dates
+
+
 def latest_scores(scores: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Newest score breakdown per known listing, as JSON text."""
     s = scores.where(F.col("id").isNotNull())

@@ -124,9 +124,7 @@ def build_skips(spark: SparkSession, root: str) -> DataFrame:
 def apply_price_updates(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cat = t.listing_catalog
-    known = cat.select("id")
-    patched = mutations.patch_prices(cat, children.latest_prices(t.price_feed, known),
-                                     children.latest_stay_dates(t.price_feed, known))
+    patched = mutations.patch_prices(cat, *children.latest_price_and_dates(t.price_feed, cat.select("id")))
     return patched.select("id", "currency", "usd_price", "check_in", "check_out")
 
 
@@ -180,8 +178,7 @@ class ImportRun:
         """Patch scores and prices onto the merged listings."""
         t = self.t
         known = self.known(merged)
-        patched = mutations.patch_prices(merged, children.latest_prices(t.price_feed, known),
-                                         children.latest_stay_dates(t.price_feed, known))
+        patched = mutations.patch_prices(merged, *children.latest_price_and_dates(t.price_feed, known))
         return mutations.patch_scores(patched, children.latest_scores(t.score_feed, known))
 
     def children(self, merged: DataFrame) -> dict[str, DataFrame]:

@@ -22,8 +22,7 @@ def export_tables(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> dict
     props = details.build_properties(newest, t.location_names, t.country_names)
     merged = materialize(mutations.upsert_listings(t.listing_catalog, props, run_ts), "export-listings")
     known = merged.select("id", "country_code")
-    listings = mutations.patch_prices(merged, children.latest_prices(t.price_feed, known),
-                                      children.latest_stay_dates(t.price_feed, known))
+    listings = mutations.patch_prices(merged, *children.latest_price_and_dates(t.price_feed, known))
     both = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     point = F.when(both, F.concat(F.lit("POINT("), F.col("longitude").cast("string"), F.lit(" "),
                                   F.col("latitude").cast("string"), F.lit(")")))
