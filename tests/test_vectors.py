@@ -1,6 +1,5 @@
 """Vector search, duplicates and sync against brute force; listings here are made up."""
 
-import os
 
 import numpy as np
 from pyspark.sql import functions as F
