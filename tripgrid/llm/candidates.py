@@ -1,36 +1,86 @@
 """Groups of similar items from keys that similar items share.
 
 Comparing all items of a key would grow with the square of its group. Here the
-items of a key are first compared with one of them, and the confirmed links are
-grouped. Only keys that still hold several groups are looked at again, and only
-pairs from different groups are compared.
+items of a key are compared with one of them, the hub, and the confirmed links
+are grouped. Keys that still hold several groups get other hubs in the next
+turns. In the end, items that no hub has joined are compared with all items of
+the other groups of their key, so no pair is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.operators.duplicates import components
 from tripgrid.session import materialize
 
+MARKS = 1 << 25
+TURNS = 4
 
-def similar_groups(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(node, label) of every item with a confirmed link; label is the smallest item of its group.
 
-    ``shared``: ``band`` and ``id`` rows of keys with several items, and ``a``,
-    the smallest id of the band. ``confirm`` returns those of its (a, b) pairs
-    that are similar.
+def mark(numbers: DataFrame) -> Broadcast:
+    """A bit map of 4 MB that has the bits of all values of a bigint column, and few others.
+
+    It keeps rows out of later steps that cannot matter; a join does the rest.
+    """
+    place = F.pmod(F.col(numbers.columns[0]), F.lit(MARKS)).alias("place")
+    bits = numbers.select(place).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toPandas()
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    return numbers.sparkSession.sparkContext.broadcast(marks)
+
+
+def is_marked(marks: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    place = numbers % MARKS
+    return marks[place >> 6] >> (place & 63) & 1 == 1
+
+
+def confirm(pairs: DataFrame, items: DataFrame, similar: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
+    """Those of the pairs (a, b) whose items are similar."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = pa.array(similar(batch["left"], batch["right"]), pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(held)
+
+    left, right = (items.select(F.col("id").alias(i), F.col("item").alias(name)) for i, name in (("a", "left"), ("b", "right")))
+    return materialize(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+                       .mapInArrow(compared, pairs.select("a", "b").schema), "links")
+
+
+def similar_groups(shared: DataFrame, items: DataFrame, similar: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
+    """(node, label) of every item with a confirmed link; label is the smallest id of its group.
+
+    ``shared``: ``band`` and ``id`` of keys with several items. ``items``: ``id``
+    and ``item`` of all of these. ``similar`` compares two columns of items.
     """
-    tried = materialize(shared.where("a != id").select("a", F.col("id").alias("b")).distinct(), "pairs")
-    links = confirm(tried)
-    groups = components(links, "a", "b")
-    member = shared.join(groups, shared["id"] == groups["node"], "left").select("band", "id", F.coalesce("label", "id").alias("label"))
-    split = member.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band")
-    member = materialize(member.join(split, "band").distinct(), "split_bands")
-    other = member.select("band", F.col("id").alias("b"), F.col("label").alias("other"))
-    across = member.withColumnRenamed("id", "a").join(other, "band").where("label != other AND a < b").select("a", "b").distinct()
-    across = materialize(across.join(tried, ["a", "b"], "left_anti"), "pairs")
-    return components(links.unionByName(confirm(across)), "a", "b")
+    member, links, tried = shared.select("band", "id", F.col("id").alias("label")), None, None
+    for turn in range(TURNS + 1):
+        if turn < TURNS:
+            # The first hub is the smallest id, which is the same for many keys of a group.
+            order = F.xxhash64("id", "band", F.lit(turn)) if turn else F.lit(0).cast("long")
+            other = member.groupBy("band").agg(F.min(F.struct(order.alias("order"), "id", "label")).alias("hub")).select(
+                "band", F.col("hub.id").alias("other_id"), F.col("hub.label").alias("other"))
+        else:
+            other = member.select("band", F.col("id").alias("other_id"), F.col("label").alias("other"))
+        pairs = member.join(other, "band").where("label != other").select(
+            F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+        pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
+        tried = tried.unionByName(pairs) if tried else pairs
+        found = confirm(pairs, items, similar)
+        links = links.unionByName(found) if links else found
+        groups = components(links, "a", "b")
+        member = member.drop("label").join(groups, member["id"] == groups["node"], "left").select(
+            "band", "id", F.coalesce("label", "id").alias("label"))
+        split = member.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band")
+        member = materialize(member.join(split, "band"), "split_bands")
+        if member.isEmpty():
+            break
+    return groups

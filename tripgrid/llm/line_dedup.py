@@ -20,14 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgrid.llm.candidates import similar_groups
+from tripgrid.llm.candidates import is_marked, mark, similar_groups
 from tripgrid.llm.words import Substrings, mix
 from tripgrid.session import materialize
 
 EDITS = 2
 MIN_CHARS = 40
 PIECE_CHARS = 200_000
-MARKS = 1 << 25
 
 
 def code_points(text: str) -> np.ndarray:
@@ -138,9 +137,10 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     keys = texts.mapInArrow(keyed, "band bigint, id bigint")
     # One shuffle: sort by key, then keep the keys of several lines.
     own = Window.partitionBy("band")
-    keys = keys.withColumn("a", F.min("id").over(own)).withColumn("z", F.max("id").over(own))
-    shared = materialize(keys.where("a != z").drop("z").distinct(), "shared_segments")
-    groups = similar_groups(shared, lambda pairs: confirm(pairs, texts, edits, min_chars))
+    several = keys.select("band", "id", (F.min("id").over(own) != F.max("id").over(own)).alias("several"))
+    shared = materialize(several.where("several").select("band", "id").distinct(), "shared_segments")
+    groups = similar_groups(shared, full_lines(texts, shared, min_chars),
+                            lambda left, right: within(left.to_pylist(), right.to_pylist(), edits))
 
     lines = materialize(texts.mapInArrow(located, f"id bigint, doc_id {kind}, place bigint"), "lines")
     lines = lines.join(groups, lines["id"] == groups["node"], "left").select(F.coalesce("label", "id").alias("line"), "doc_id", "place")
@@ -149,37 +149,19 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """Those of the line pairs (a, b) that are at most ``edits`` edits apart.
-
-    A bit map of fixed size marks the lines in question, so that other lines
-    are not read into the join.
-    """
-    spark = pairs.sparkSession
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    bit = F.pmod("id", F.lit(MARKS))
-    words = named.groupBy(F.shiftright(bit, 6).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(id, {MARKS}) % 64 as int))")).alias("bits")).toPandas()
-    marks = np.zeros(MARKS // 64, np.int64)
-    marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shared = spark.sparkContext.broadcast(marks)
+def full_lines(texts: DataFrame, ids: DataFrame, min_chars: int) -> DataFrame:
+    """``id`` and ``item`` (the text) of the lines with these ids, and of few others."""
+    marks = mark(ids.select("id"))
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = shared.value.view(np.uint64)
         for batch in batches:
             for _, lines in pieces(batch[1], min_chars):
-                at = lines.ids % MARKS
-                ids, chosen = np.unique(np.where(marks[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1) == 1, lines.ids, 0), return_index=True)
-                own = [lines.chars[lines.starts[i] : lines.ends[i]].tobytes().decode("utf-32-le", "surrogatepass") for i in chosen[ids != 0]]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[ids != 0]), pa.array(own, pa.string())], ["id", "line"])
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = within(batch["left"].to_pylist(), batch["right"].to_pylist(), edits)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(near))
+                ids, chosen = np.unique(lines.ids, return_index=True)
+                keep = is_marked(marks.value, ids)
+                own = [lines.chars[lines.starts[i] : lines.ends[i]].tobytes().decode("utf-32-le", "surrogatepass") for i in chosen[keep]]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(own, pa.string())], ["id", "item"])
 
-    lines = materialize(texts.mapInArrow(marked, "id bigint, line string").dropDuplicates(["id"]), "marked_lines")
-    left, right = (lines.select(F.col("id").alias(i), F.col("line").alias(name)) for i, name in (("a", "left"), ("b", "right")))
-    return materialize(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compared, "a bigint, b bigint"), "similar_lines")
+    return materialize(texts.mapInArrow(marked, "id bigint, item string").dropDuplicates(["id"]), "marked_lines")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

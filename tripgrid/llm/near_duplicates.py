@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.llm.candidates import similar_groups
+from tripgrid.llm.candidates import is_marked, mark, similar_groups
 from tripgrid.llm.words import mix, words
 from tripgrid.session import materialize
 
@@ -100,29 +100,31 @@ def sketch(docs: DataFrame, size: int, bands: int, slots: int) -> DataFrame:
         sketched, f"doc_id {kind}, n_shingles bigint, print1 bigint, print2 bigint, bands array<bigint>")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets have ``percent`` or more of their union in common."""
+def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``id`` and ``item`` (the shingles as bytes) of the documents with these ids, and of few others."""
+    marks, kind = mark(ids.select(F.xxhash64("id"))), docs.schema["doc_id"].dataType.simpleString()
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array([s.tobytes() for s in shingle_sets(batch[1], size)])], ["id", "items"])
+            own = batch.filter(pa.array(is_marked(marks.value, batch["mark"].to_numpy())))
+            yield pa.RecordBatch.from_arrays([own["doc_id"], pa.array([s.tobytes() for s in shingle_sets(own["text"], size)], pa.binary())], ["id", "item"])
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = []
-            for left, right in zip(batch["left"], batch["right"]):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
-                both = np.sort(np.concatenate([x, y]))
-                common = int((both[1:] == both[:-1]).sum())
-                held.append(100 * common >= percent * (len(both) - common))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(held, pa.bool_()))
+    found = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("mark")).mapInArrow(as_sets, f"id {kind}, item binary")
+    return materialize(found.dropDuplicates(["id"]), "sets")
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(docs.select("doc_id", "text").join(named, "doc_id", "left_semi").mapInArrow(as_sets, f"id {kind}, items binary"), "sets")
-    left, right = (sets.select(F.col("id").alias(i), F.col("items").alias(name)) for i, name in (("a", "left"), ("b", "right")))
-    return materialize(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-                       .mapInArrow(compared, f"a {kind}, b {kind}"), "links")
+
+def overlap(percent: int):
+    """Whether sets have ``percent`` or more of their union in common."""
+
+    def similar(left: pa.Array, right: pa.Array) -> np.ndarray:
+        held = np.zeros(len(left), bool)
+        for i, (x, y) in enumerate(zip(left, right)):
+            both = np.sort(np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)]))
+            common = int((both[1:] == both[:-1]).sum())
+            held[i] = 100 * common >= percent * (len(both) - common)
+        return held
+
+    return similar
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: int = BANDS, slots: int = SLOTS) -> DataFrame:
@@ -131,9 +133,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     one = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("print1", "print2").agg(
         F.min("doc_id").alias("id"), F.min("bands").alias("bands"))
     keys = materialize(one.select("id", F.explode("bands").alias("band")), "bands")
-    hubs = keys.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = materialize(keys.join(hubs, "band"), "shared_bands")
-    groups = similar_groups(shared, lambda pairs: confirm(pairs, docs, size, percent))
+    several = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = materialize(keys.join(several, "band"), "shared_bands")
+    groups = similar_groups(shared, full_sets(docs, shared, size), overlap(percent))
     one = one.join(groups, one["id"] == groups["node"], "left").select(
         "print1", "print2", F.coalesce("label", "id").alias("component_id"))
     return sketches.join(one, ["print1", "print2"], "left").select(
