@@ -55,22 +55,26 @@ def confirm(pairs: DataFrame, items: DataFrame, similar: Callable[[pa.Array, pa.
                        .mapInArrow(compared, pairs.select("a", "b").schema), "links")
 
 
-def similar_groups(shared: DataFrame, items: DataFrame, similar: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
+def similar_groups(shared: DataFrame, items: DataFrame, similar: Callable[[pa.Array, pa.Array], np.ndarray],
+                   max_bits: int = 64) -> DataFrame:
     """(node, label) of every item with a confirmed link; label is the smallest id of its group.
 
-    ``shared``: ``band`` and ``id`` of keys with several items. ``items``: ``id``
-    and ``item`` of all of these. ``similar`` compares two columns of items.
+    ``shared``: ``band``, ``id`` and ``sketch`` of keys with several items.
+    Sketches of similar items differ in at most ``max_bits`` bits; other pairs
+    are never made. ``items``: ``id`` and ``item`` of all of these. ``similar``
+    compares two columns of items.
     """
-    member, links, tried = shared.select("band", "id", F.col("id").alias("label")), None, None
+    member, links, tried = shared.select("band", "id", "sketch", F.col("id").alias("label")), None, None
     for turn in range(TURNS + 1):
         if turn < TURNS:
             # The first hub is the smallest id, which is the same for many keys of a group.
             order = F.xxhash64("id", "band", F.lit(turn)) if turn else F.lit(0).cast("long")
-            other = member.groupBy("band").agg(F.min(F.struct(order.alias("order"), "id", "label")).alias("hub")).select(
-                "band", F.col("hub.id").alias("other_id"), F.col("hub.label").alias("other"))
+            other = member.groupBy("band").agg(F.min(F.struct(order.alias("order"), "id", "label", "sketch")).alias("hub")).select(
+                "band", F.col("hub.id").alias("other_id"), F.col("hub.label").alias("other"), F.col("hub.sketch").alias("other_sketch"))
         else:
-            other = member.select("band", F.col("id").alias("other_id"), F.col("label").alias("other"))
-        pairs = member.join(other, "band").where("label != other").select(
+            other = member.select("band", F.col("id").alias("other_id"), F.col("label").alias("other"), F.col("sketch").alias("other_sketch"))
+        close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= max_bits
+        pairs = member.join(other, "band").where((F.col("label") != F.col("other")) & close).select(
             F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
         pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
         tried = tried.unionByName(pairs) if tried else pairs
@@ -78,7 +82,7 @@ def similar_groups(shared: DataFrame, items: DataFrame, similar: Callable[[pa.Ar
         links = links.unionByName(found) if links else found
         groups = components(links, "a", "b")
         member = member.drop("label").join(groups, member["id"] == groups["node"], "left").select(
-            "band", "id", F.coalesce("label", "id").alias("label"))
+            "band", "id", "sketch", F.coalesce("label", "id").alias("label"))
         split = member.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band")
         member = materialize(member.join(split, "band"), "split_bands")
         if member.isEmpty():

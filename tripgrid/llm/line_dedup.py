@@ -48,6 +48,13 @@ class Lines:
         self.parts = Substrings(chars.astype(np.uint64) + np.uint64(1))
         self.ids = self.parts.hashes(self.starts, self.ends).view(np.int64)
 
+    def sketches(self) -> np.ndarray:
+        """64 parities of counts of character pairs. An edit changes four of them at most."""
+        pairs = (self.chars[:-1] * np.uint32(0x9E3779B1) ^ self.chars[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(26)
+        sums = np.zeros(len(self.chars) + 1, np.uint64)
+        np.bitwise_xor.accumulate(np.uint64(1) << pairs.astype(np.uint64), out=sums[1 : len(pairs) + 1])
+        return (sums[self.ends - 1] ^ sums[self.starts]).view(np.int64)
+
 
 def pieces(texts: pa.Array, min_chars: int) -> Iterator[tuple[int, Lines]]:
     """(first row, lines) of slices of a text column."""
@@ -132,15 +139,16 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
                 new = ~np.isin(ids, seen)
                 seen = np.concatenate([seen, ids[new]])
                 keys = segment_keys(lines, chosen[new], edits)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(ids[new], keys.shape[1]))], ["band", "id"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), *(pa.array(np.repeat(x, keys.shape[1])) for x in (
+                    ids[new], lines.sketches()[chosen[new]]))], ["band", "id", "sketch"])
 
-    keys = texts.mapInArrow(keyed, "band bigint, id bigint")
+    keys = texts.mapInArrow(keyed, "band bigint, id bigint, sketch bigint")
     # One shuffle: sort by key, then keep the keys of several lines.
     own = Window.partitionBy("band")
-    several = keys.select("band", "id", (F.min("id").over(own) != F.max("id").over(own)).alias("several"))
-    shared = materialize(several.where("several").select("band", "id").distinct(), "shared_segments")
+    several = keys.select("band", "id", "sketch", (F.min("id").over(own) != F.max("id").over(own)).alias("several"))
+    shared = materialize(several.where("several").select("band", "id", "sketch").distinct(), "shared_segments")
     groups = similar_groups(shared, full_lines(texts, shared, min_chars),
-                            lambda left, right: within(left.to_pylist(), right.to_pylist(), edits))
+                            lambda left, right: within(left.to_pylist(), right.to_pylist(), edits), 4 * edits)
 
     lines = materialize(texts.mapInArrow(located, f"id bigint, doc_id {kind}, place bigint"), "lines")
     lines = lines.join(groups, lines["id"] == groups["node"], "left").select(F.coalesce("label", "id").alias("line"), "doc_id", "place")

@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     keys = materialize(one.select("id", F.explode("bands").alias("band")), "bands")
     several = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     shared = materialize(keys.join(several, "band"), "shared_bands")
-    groups = similar_groups(shared, full_sets(docs, shared, size), overlap(percent))
+    groups = similar_groups(shared.withColumn("sketch", F.lit(0)), full_sets(docs, shared, size), overlap(percent))
     one = one.join(groups, one["id"] == groups["node"], "left").select(
         "print1", "print2", F.coalesce("label", "id").alias("component_id"))
     return sketches.join(one, ["print1", "print2"], "left").select(
