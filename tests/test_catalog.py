@@ -155,32 +155,29 @@ def test_rerun_merges_child_tables(spark):
         assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect())), name
 
 
+TABLE = "id string, country_code string, feed int, usd_price double, is_active boolean, city string"
+
+
 def test_align_schema_pads_orders_and_defaults(spark):
     from tripgrid.operators.align import align_schema
-    from tripgrid.schemas import LISTING_TABLE
+    schema = spark.createDataFrame([], TABLE).schema
     df = spark.createDataFrame([("A", 5, "x")], "id string, feed int, not_a_column string")
-    out = align_schema(df, LISTING_TABLE)
-    assert out.columns == LISTING_TABLE.fieldNames() and len(out.columns) == 119
-    row = out.first()
-    assert (row.id, row.feed, row.usd_price, row.is_active, row.kayak_id, row.city) == ("A", 5, 0.0, False, None, None)
-    nulls = align_schema(df, LISTING_TABLE, store_defaults=False).first()
-    assert nulls.usd_price is None and nulls.is_active is None
+    out = align_schema(df, schema)
+    assert out.columns == schema.fieldNames()
+    assert tuple(out.first()) == ("A", None, 5, 0.0, False, None)
+    assert tuple(align_schema(df, schema, store_defaults=False).first()) == ("A", None, 5, None, None, None)
 
 
 def test_create_missing_tables_leaves_existing_alone(spark):
-    from tripgrid.operators.align import align_schema, create_missing_tables
-    from tripgrid.schemas import COUNTRY_PARTITIONED, STORED_TABLES
+    from tripgrid.operators.align import create_missing_tables
     from tripgrid.session import work_dir
     folder = work_dir(spark, "tables")
-    existing = align_schema(spark.createDataFrame([("X1", "no")], "property_id string, country_code string"),
-                            STORED_TABLES["skip_properties"])
-    existing.write.parquet(folder + "/skip_properties")
-    created = create_missing_tables(spark, folder, STORED_TABLES, COUNTRY_PARTITIONED)
-    assert sorted(created) == sorted(n for n in STORED_TABLES if n != "skip_properties")
-    assert spark.read.parquet(folder + "/skip_properties").count() == 1
-    listing = spark.read.schema(STORED_TABLES["rental_property"]).parquet(folder + "/rental_property")
-    assert listing.count() == 0 and len(listing.columns) == 119
-    assert create_missing_tables(spark, folder, STORED_TABLES, COUNTRY_PARTITIONED) == []
+    tables = {name: spark.createDataFrame([], TABLE).schema for name in ("listings", "reviews")}
+    spark.createDataFrame([("X1", "no", 1, 2.0, True, "Oslo")], TABLE).write.parquet(folder + "/reviews")
+    assert create_missing_tables(spark, folder, tables, {"listings"}) == ["listings"]
+    assert spark.read.parquet(folder + "/reviews").count() == 1
+    assert spark.read.schema(tables["listings"]).parquet(folder + "/listings").count() == 0
+    assert create_missing_tables(spark, folder, tables, {"listings"}) == []
 
 
 def test_single_pass_price_patch_matches_separate_picks(spark):

@@ -2,8 +2,7 @@
 
 import json
 
-from tripgrid.plans import exports
-from tripgrid.schemas import LISTING_TABLE
+from tripgrid.plans import catalog, exports
 
 from conftest import data
 
@@ -14,7 +13,13 @@ def test_key_value_items(spark):
     for r in items:
         by_table.setdefault(r.table, []).append(r)
     listing = [json.loads(r.item) for r in by_table["rental_property"]]
-    assert all(list(i) == LISTING_TABLE.fieldNames() for i in listing)
+    built = {r.id: r for r in catalog.build_properties(spark, data("sf0.001")).collect()}
+    assert len({tuple(i) for i in listing}) == 1
+    for item in listing:
+        if own := built.get(item["id"]["S"]):
+            assert int(item["uploaded_image_count"]["N"]) == own.uploaded_image_count
+            assert [x["S"] for x in item["languages"]["L"]] == own.languages
+            assert item["feed_provider_url"].get("S") == own.feed_provider_url
     assert all(len(v) == 1 and next(iter(v)) in ("S", "N", "BOOL", "L", "NULL") for i in listing for v in i.values())
     for name, rows in by_table.items():
         keys = [(r.pk, r.sk) for r in rows]

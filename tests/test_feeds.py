@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tripgrid.operators import feeds, sharding
+from tripgrid.operators import feeds, publish, sharding
 from tripgrid.plans import ad_feeds
 from tripgrid.schemas import CATALOG
 from tripgrid.session import local_path, work_dir
@@ -29,7 +29,8 @@ def test_segments_and_ladder(spark):
     df = spark.createDataFrame([(p,) for p in prices], "p double")
     seg = [r[0] for r in df.select(feeds.price_segment_col(F.col("p"))).collect()]
     assert seg[:6] == ["segments 1", "segments 2", "segments 3", "segments 4", "segments 5", "void"]
-    score = [r[0] for r in df.select(feeds.price_score_col(F.col("p"), [100.0, 170.0, 254.05])).collect()]
+    ladder = spark.createDataFrame([(254.05,), (100.0,), (170.0,), (None,), (100.0,)], "score double")
+    score = [r[0] for r in feeds.with_ladder(df, ladder).select(feeds.price_score_col(F.col("p"))).collect()]
     assert score[6:] == [100.0, 170.0, 254.05, None]
 
 
@@ -41,7 +42,7 @@ def test_description_and_price_text(spark):
          "activity_categories": [" ", None], "usd_price": 171.5}])
     dims = spark.createDataFrame([("NO", "Norway", "EUR", "t1", "north")],
                                  "code string, name string, continent_code string, tier_dest string, region string")
-    rows = {r.id: r for r in feeds.feed_listings(cat, dims, [100.0], "https://s/", "p").collect()}
+    rows = {r.id: r for r in feeds.feed_listings(cat, dims, spark.createDataFrame([(100.0,)], "score double"), "https://s/", "p").collect()}
     assert rows["PR1"].description == "Explore this boat tours in Oslo."
     assert rows["PR1"].price == "170 USD" and rows["PR2"].price == "172 USD"
     assert rows["PR2"].description.endswith("this experience in Norway.")
@@ -61,6 +62,32 @@ def test_numbering_spans_partitions(spark):
     assert [n for _, n in got] == list(range(1, 5001))
 
 
+def test_long_ladder(spark):
+    ladder = spark.range(150_000).select((F.col("id") * 2.0).alias("score"))
+    prices = spark.createDataFrame([(-5.0,), (0.5,), (123_457.0,), (299_998.0,), (299_998.5,)], "p double")
+    got = [r[0] for r in feeds.with_ladder(prices, ladder).select(feeds.price_score_col(F.col("p"))).collect()]
+    assert got == [0.0, 2.0, 123_458.0, 299_998.0, None]
+
+
+def test_numbering_with_sampled_ranges(spark):
+    """Range borders come from a sample, which differs from run to run."""
+    spark.conf.set("spark.sql.execution.rangeExchange.sampleSizePerPartition", "2")
+    try:
+        df = spark.range(0, 5000, 1, 16).select(F.lit("s").alias("series"), F.format_string("k%06d", (F.col("id") * 7919) % 5000).alias("id"), F.col("id").alias("extra"))
+        got = sorted((r.id, r.line_no) for r in sharding.number_lines(df, ["series"], ["id"], num_partitions=7).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.rangeExchange.sampleSizePerPartition")
+    assert [n for _, n in got] == list(range(1, 5001))
+
+
+def test_line_feeds_in_fields_stay(spark):
+    rows = spark.createDataFrame([("f.csv", 1, 'a\nb "c", d', None), ("f.csv", 2, "x", "y")], "name string, n int, a string, b string")
+    out = local_path(work_dir(spark, "csv-test"))
+    publish.write_named_csv(rows, out, "name", "n", [("a", "A"), ("b", "B")])
+    with open(os.path.join(out, "f.csv"), "rb") as fh:
+        assert fh.read() == b'A,B\r\n"a\nb ""c"", d",\r\nx,y\r\n'
+
+
 def test_feed_files_round_trip(spark):
     root = data("sf0.01")
     cfg = ad_feeds.FeedConfig(max_rows=40)

@@ -89,3 +89,18 @@ def test_stay_dates(spark):
     end = col_values(spark, urls, lambda c: timeparse.stay_date(c, "end_date"))
     assert start == [None, dt.date(2026, 1, 5), dt.date(2026, 1, 7), None, None, None]
     assert end == [dt.date(2026, 3, 2), None, None, dt.date(2026, 1, 9), None, None]
+
+
+def test_plain_numbers(spark):
+    """Every double keeps its exact shortest digits."""
+    texts = {0.0005: "0.0005", 52.37021570000001: "52.37021570000001", 1e-13: "0.0000000000001", 1e15: "1000000000000000",
+             12345678.5: "12345678.5", -2.5e-7: "-0.00000025", 170.0: "170", 100.0: "100", 0.0: "0", 1.5e22: "15000000000000000000000"}
+    df = spark.createDataFrame([(x,) for x in texts], "x double")
+    assert [r[0] for r in df.select(text.plain_decimal(F.col("x"))).collect()] == list(texts.values())
+    assert df.where("x = 1e15").select(text.number_text(F.col("x"), True)).first()[0] == "1000000000000000.0"
+
+
+def test_iso_time_edges(spark):
+    df = spark.createDataFrame([("2026-01-14\n",), ("2026-01-14T20:00:00+19:00",), ("2026-01-14T20:00:00-19:30",)], "t string")
+    got = [r[0] for r in df.select(timeparse.parse_iso_time(F.col("t")).cast("string")).collect()]
+    assert got == [None, "2026-01-14 01:00:00", "2026-01-15 15:30:00"]

@@ -80,3 +80,13 @@ def test_lookup_files_round_trip(spark):
     write_json(os.path.join(root, "price_score_percentiles.json"), {"percentiles": ladder})
     assert [r.score for r in lookups.read_score_ladder(spark, root).orderBy("source_pos").collect()] == ladder
     assert lookups.read_country_names(spark, os.path.join(root, "missing")).count() == 0
+
+
+def test_files_with_more_than_one_array_are_rejected(spark):
+    """The bodies are deliberately broken for the test."""
+    bodies = ['[{"id":"a"}] [{"id":"b"}]', '[{"id":"a"}],[{"id":"b"}]', '[{"id":"a"}]]', '[{"id":"a"}]} [{"id":"b"}]',
+              '[{"id":"a"}], "b": [1]', ' [{"id":"ok"}]\n', "[]"]
+    rows = [(f"{i}.json", "search", None, body) for i, body in enumerate(bodies)]
+    files = spark.createDataFrame(rows, "path string, feed string, arrived_at timestamp, body string")
+    assert {r.path for r in drops.quarantine_bad_files(files).collect()} == {f"{i}.json" for i in range(5)}
+    assert [r.id for r in drops.read_drop_files(files).collect()] == ["ok"]

@@ -124,3 +124,17 @@ def test_sync_adds_removes_and_settles(spark):
     assert synced.where(F.col("property_id").isNull()).count() == 1
     again = {r.action for r in vector_jobs.run_sync(spark, cat, synced, out + "/v2").collect()}
     assert again == {"kept"}
+
+
+def test_zero_vectors_have_no_score(spark):
+    points = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 0.0]), ("c", [1.0, 1.0])], "property_id string, vector array<float>")
+    assert [r.property_id for r in vectors.top_k(points, [1.0, 0.0], 5).collect()] == ["a", "c"]
+    assert vectors.top_k(points, [0.0, 0.0], 5).count() == 0
+
+
+def test_import_keeps_earlier_points(spark):
+    earlier = work_dir(spark, "earlier")
+    spark.createDataFrame([("p0", "old", [1.0], "{}")], "point_id string, property_id string, vector array<float>, payload string").write.parquet(f"{earlier}/points")
+    vector_jobs.import_vectors(spark, data("sf0.001"), collection=earlier)
+    merged = spark.read.parquet(work_dir(spark, "x").rsplit("/", 1)[0] + "/vectors-*/v1/points")
+    assert merged.where("property_id = 'old'").count() == 1

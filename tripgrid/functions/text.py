@@ -37,24 +37,24 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | (strip_ws(c) == "")
 
 
-def number_text(x: Column, keep_zero_fraction: bool) -> Column:
-    """Shortest round-trip decimal text of a double, `void` for NULL.
+def plain_decimal(x: Column) -> Column:
+    """Shortest decimal text that gives the same double, without exponent or trailing zeros."""
+    text = x.cast("string")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.", "")
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).cast("int")
+    large = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    moved = F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)).otherwise(
+        F.concat(F.substring(large, F.lit(1), power + 1), F.lit("."), F.substring(large, power + 2, F.lit(400))))
+    full = F.when(text.contains("E"), F.concat(F.when(x < 0, "-").otherwise(""), moved)).otherwise(text)
+    return F.regexp_replace(full, r"\.0*$|(\.[0-9]*[1-9])0+$", "$1")
+
 
-    Whole numbers print without a decimal point unless ``keep_zero_fraction``
-    (then `170.0`). Other values use the JVM's shortest representation.
-    """
-    whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e15))
-    whole_text = F.format_string("%d", x.cast("long"))
+def number_text(x: Column, keep_zero_fraction: bool) -> Column:
+    """`plain_decimal` text of a double, `void` for NULL; whole numbers end in `.0` if ``keep_zero_fraction``."""
+    text = plain_decimal(x)
     if keep_zero_fraction:
-        whole_text = F.concat(whole_text, F.lit(".0"))
-    shortest = x.cast("string")
-    # The JVM switches to exponent form from 1e7; spell such values out in full.
-    plain = F.regexp_replace(F.regexp_replace(shortest.cast("decimal(38,12)").cast("string"), r"(\.\d*?)0+$", "$1"),
-                             r"\.$", "")
-    return (F.when(x.isNull(), F.lit(VOID))
-            .when(whole, whole_text)
-            .when(shortest.contains("E") & (F.abs(x) >= F.lit(1.0)), plain)
-            .otherwise(shortest))
+        text = F.when(text.rlike(r"^-?\d+$"), F.concat(text, F.lit(".0"))).otherwise(text)
+    return F.when(x.isNull(), F.lit(VOID)).otherwise(text)
 
 
 def url_component(c: Column) -> Column:

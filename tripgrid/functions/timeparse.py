@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Date `YYYY-MM-DD` or `YYYYMMDD`; optional `T`/space and `HH[:MM[:SS[.f{1,6}]]]`;
 # optional `Z` or `+HH:MM` / `-HH:MM` after the time.
 ISO_TIME = (r"^(?:(\d{4})-(\d{2})-(\d{2})|(\d{4})(\d{2})(\d{2}))"
-            r"(?:[T ](\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?(Z|[+-]\d{2}:\d{2})?)?$")
+            r"(?:[T ](\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?(Z|[+-]\d{2}:\d{2})?)?\z")
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -32,12 +32,14 @@ def parse_iso_time(text: Column) -> Column:
     seconds = (second.cast("decimal(16,6)")
                + F.when(grp(10) != "", frac.cast("int")).otherwise(F.lit(0)).cast("decimal(16,6)") / F.lit(1000000))
     zone = grp(11)
-    tz = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
+    # Offsets go up to 23:59 here, beyond what zone names allow.
+    ahead = F.substring(zone, 2, 2).cast("long") * 60 + F.substring(zone, 5, 2).cast("long")
+    ahead = F.when((zone == "") | (zone == "Z"), F.lit(0)).when(zone.startswith("-"), -ahead).otherwise(ahead)
     valid_zone = (zone == "") | (zone == "Z") | (
         (F.substring(zone, 2, 2).cast("int") <= 23) & (F.substring(zone, 5, 2).cast("int") <= 59))
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59) & valid_zone
-    ts = F.try_make_timestamp(year, month, day, hour, minute, seconds, tz)
-    return F.when(matched & in_range, ts)
+    ts = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("+00:00"))
+    return F.when(matched & in_range, F.timestamp_micros(F.unix_micros(ts) - ahead * 60_000_000))
 
 
 def url_query(url: Column) -> Column:
@@ -53,7 +55,7 @@ def query_param(query: Column, name: str) -> Column:
 
 def calendar_date(value: Column) -> Column:
     """A real `year-month-day` date (one or two digit month and day), else NULL."""
-    shaped = value.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$")
+    shaped = value.rlike(r"^\d{4}-\d{1,2}-\d{1,2}\z")
     return F.when(shaped, F.try_to_date(value, "yyyy-M-d"))
 
 

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-NO_ZERO_DEFAULT = frozenset({"kayak_id"})  # numeric columns that stay NULL when absent
 
 
 def default_for(field: T.StructField, store_defaults: bool):
     """The value an absent column gets: 0 for numbers and false for flags when
     ``store_defaults``, NULL otherwise."""
-    if not store_defaults or field.name in NO_ZERO_DEFAULT:
+    if not store_defaults:
         return None
     if isinstance(field.dataType, _NUMERIC):
         return 0

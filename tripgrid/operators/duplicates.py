@@ -172,8 +172,7 @@ def approx_pairs(vectors: DataFrame, threshold: float = THRESHOLD, limit: int =
     return cap_and_drop_self(pairs, threshold, limit)
 
 
-def components(edges: DataFrame, src: str = "property_id", dst: str = "duplicate_id",
-               max_rounds: int = 64) -> DataFrame:
+def components(edges: DataFrame, src: str = "property_id", dst: str = "duplicate_id") -> DataFrame:
     """(node, label) where label is the smallest node id in its connected component.
 
     Minimum-label propagation with pointer jumping: every round a node takes
@@ -185,7 +184,7 @@ def components(edges: DataFrame, src: str = "property_id", dst: str = "duplicate
     labels = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")) \
               .withColumnRenamed("a", "node")
     labels = materialize(labels, "labels")
-    for _ in range(max_rounds):
+    while True:
         via_nbr = e.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b") \
                    .groupBy("a").agg(F.min("nl").alias("m1")).withColumnRenamed("a", "node")
         jump = labels.join(labels.select(F.col("node").alias("label"), F.col("label").alias("m2")), "label", "left")
@@ -197,7 +196,6 @@ def components(edges: DataFrame, src: str = "property_id", dst: str = "duplicate
         labels = nxt.select("node", F.col("new").alias("label"))
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def duplicate_groups(pairs: DataFrame) -> DataFrame:

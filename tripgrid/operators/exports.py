@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripgrid.functions.text import plain_decimal
 from tripgrid.operators.sitemaps import iso_utc
 from tripgrid.operators.vectors import json_safe_payload
 
@@ -50,9 +51,7 @@ def _attribute(c: Column, dtype: T.DataType) -> Column:
         # Exact decimal text (no exponent, no trailing zeros); NaN has no number form.
         missing = missing | F.isnan(c)
         key = "N"
-        value = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,12)").cast("string"), r"(\.\d*?)0+$", "$1"),
-                                 r"\.$", "")
-        value = F.when(~F.isnan(c), value)
+        value = F.when(~F.isnan(c), plain_decimal(c.cast("double")))
     elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         key, value = "S", iso_utc(c)
     elif isinstance(dtype, T.DateType):

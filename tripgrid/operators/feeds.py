@@ -2,9 +2,8 @@
 
 All rules are column expressions on one pass over the catalog. The two lookups
 are a left join against the market table (fixed size, broadcast by the
-adaptive planner) and the price-score ladder, a bounded list of percentile
-values that is inlined into the plan as an array literal after its size is
-checked.
+adaptive planner) and the price-score ladder, a sorted list in one row that each
+price is looked up in by binary search.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from tripgrid.functions.text import VOID, number_text, strip_ws, url_component,
 CONTINENTS = ("AFR", "AS", "EUR", "NAM", "OC", "SAM")  # advertised markets; others leave both feeds
 OPENERS = ("Discover", "Explore", "Enjoy", "Experience", "Book")  # picked by code-point sum mod 5
 SEGMENT_BOUNDS = (200, 500, 1000, 5000)  # lower bounds of segments 2..5
-MAX_LADDER_VALUES = 100_000
 
 
 def first_usable(arr: Column) -> Column:
@@ -64,21 +62,19 @@ def market_enrichment(catalog: DataFrame, market_dims: DataFrame) -> DataFrame:
                                            for c in ("country", "continent", "tier", "region")])
 
 
-def ladder_values(score_ladder: DataFrame) -> list[float]:
-    """The ladder's distinct non-NULL values, sorted; refuses an unbounded ladder."""
-    distinct = score_ladder.where(F.col("score").isNotNull()).select("score").distinct()
-    rows = distinct.limit(MAX_LADDER_VALUES + 1).collect()
-    if len(rows) > MAX_LADDER_VALUES:
-        raise ValueError(f"score ladder has more than {MAX_LADDER_VALUES} distinct values")
-    return sorted(r[0] for r in rows)
+def with_ladder(rows: DataFrame, score_ladder: DataFrame) -> DataFrame:
+    """Adds `ladder`, the sorted distinct score values, to every row."""
+    return rows.crossJoin(F.broadcast(score_ladder.agg(F.sort_array(F.collect_set("score")).alias("ladder"))))
 
 
-def price_score_col(price: Column, ladder: list[float]) -> Column:
-    """Smallest ladder value >= price (a forward as-of lookup); NULL above the top."""
-    if not ladder:
-        return F.lit(None).cast("double")
-    arr = F.array(*[F.lit(float(v)) for v in ladder])
-    return F.array_min(F.filter(arr, lambda x: x >= price))
+def price_score_col(price: Column) -> Column:
+    """Smallest `ladder` value >= price (a forward as-of lookup); NULL above the top.
+
+    A binary search: each step moves on while the value there is still too small.
+    """
+    steps = F.array(*[F.lit(1 << k) for k in range(30, -1, -1)])
+    below = F.aggregate(steps, F.lit(-1), lambda at, step: F.when(F.get("ladder", at + step) < price, at + step).otherwise(at))
+    return F.when(price.isNotNull(), F.get("ladder", below + 1))
 
 
 def price_segment_col(price: Column) -> Column:
@@ -123,14 +119,14 @@ def description_col(booking_id: Column, category: Column, city: Column, country:
             .otherwise(F.concat(opener, F.lit(" this "), phrase, F.lit(" in "), place, F.lit(".")))
 
 
-def feed_listings(catalog: DataFrame, market_dims: DataFrame, ladder: list[float] | None,
+def feed_listings(catalog: DataFrame, market_dims: DataFrame, score_ladder: DataFrame,
                   site: str, partner: str) -> DataFrame:
     """Every catalog listing with all feed columns (eligibility as a flag).
 
     One scan of the catalog and one lookup join on the market key; no
     self-joins, so the only exchange is the (usually broadcast) market table.
     """
-    keyed = catalog.drop("country").withColumn("country_key", market_key(F.col("country_code")))
+    keyed = with_ladder(catalog.drop("country"), score_ladder).withColumn("country_key", market_key(F.col("country_code")))
     d = keyed.join(market_table(market_dims), "country_key", "left")
     for c in ("country", "continent", "tier", "region"):
         d = d.withColumn(c, F.coalesce(c, F.lit(VOID)))
@@ -139,7 +135,7 @@ def feed_listings(catalog: DataFrame, market_dims: DataFrame, ladder: list[float
          .withColumn("category", first_usable(F.col("activity_categories")))
          .withColumn("image_url", first_usable(F.col("images")))
          .withColumn("ad_url", ad_url_col(site))
-         .withColumn("score", price_score_col(price, ladder or []))
+         .withColumn("score", price_score_col(price))
          .withColumn("segment", price_segment_col(price)))
     label = F.concat_ws(";", F.lit("SINGLE_PRODUCT"), F.col("n_city"), F.col("country"), F.lit(VOID),
                         F.col("segment"), number_text(price, False), number_text(F.col("score"), False),

@@ -137,12 +137,12 @@ def vector_payloads(catalog: DataFrame) -> DataFrame:
 
 
 def cosine(v: Column, q: Column) -> Column:
-    """Cosine similarity in double precision of two float arrays."""
+    """Cosine similarity in double precision of two float arrays; NULL where one is all zeros."""
     dot = F.aggregate(F.zip_with(v, q, lambda a, b: a.cast("double") * b.cast("double")),
                       F.lit(0.0), lambda acc, x: acc + x)
     nv = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
     nq = F.sqrt(F.aggregate(q, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    return dot / (nv * nq)
+    return F.try_divide(dot, nv * nq)
 
 
 def top_k(points: DataFrame, query: list[float], k: int, exclude_id: str | None = None) -> DataFrame:
@@ -151,7 +151,7 @@ def top_k(points: DataFrame, query: list[float], k: int, exclude_id: str | None
     cand = points.where(F.col("property_id").isNotNull())
     if exclude_id is not None:
         cand = cand.where(F.col("property_id") != F.lit(exclude_id))
-    scored = cand.select("property_id", cosine(F.col("vector"), q).alias("score"))
+    scored = cand.select("property_id", cosine(F.col("vector"), q).alias("score")).where(F.col("score").isNotNull())
     best = scored.orderBy(F.desc("score"), F.asc("property_id")).limit(k)
     w = Window.orderBy(F.desc("score"), F.asc("property_id"))
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "property_id", "score")

@@ -43,8 +43,7 @@ DEFAULT = FeedConfig()
 
 def _rows(spark: SparkSession, root: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, root)
-    ladder = feeds.ladder_values(t.score_ladder)
-    return feeds.feed_listings(t.listing_catalog, t.market_dims, ladder, cfg.site, cfg.partner)
+    return feeds.feed_listings(t.listing_catalog, t.market_dims, t.score_ladder, cfg.site, cfg.partner)
 
 
 def normalize_feed_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -58,9 +57,8 @@ def market_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def price_score(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    ladder = feeds.ladder_values(t.score_ladder)
-    cat = t.listing_catalog
-    return cat.select("id", "usd_price", feeds.price_score_col(F.col("usd_price"), ladder).alias("score"))
+    cat = feeds.with_ladder(t.listing_catalog.select("id", "usd_price"), t.score_ladder)
+    return cat.select("id", "usd_price", feeds.price_score_col(F.col("usd_price")).alias("score"))
 
 
 def price_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -129,8 +127,7 @@ def _validate(spark: SparkSession, root: str, cfg: FeedConfig) -> Tables:
 def run_ad_feeds(spark: SparkSession, root: str, out_dir: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
     """Write both feeds and the feed index under ``out_dir``; return one row per file."""
     t = _validate(spark, root, cfg)
-    ladder = feeds.ladder_values(t.score_ladder)
-    rows = feeds.feed_listings(t.listing_catalog, t.market_dims, ladder, cfg.site, cfg.partner)
+    rows = feeds.feed_listings(t.listing_catalog, t.market_dims, t.score_ladder, cfg.site, cfg.partner)
     carry = ("ad_url", "custom_label", "booking_id", "property_name", "final_url", "image_url",
              "destination_name", "description", "price", "star_rating", "category")
     full = materialize(feed_lines(rows, cfg, carry).withColumnRenamed("ad_url", "page_url")

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.operators import children, details, exports, mutations, versions
-from tripgrid.operators.align import align_schema
 from tripgrid.plans.catalog import DEFAULT_RUN_TS
-from tripgrid.schemas import LISTING_TABLE
 from tripgrid.session import materialize, work_dir
 from tripgrid.sources.tables import Tables
 
@@ -26,8 +24,9 @@ def export_tables(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> dict
     both = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     point = F.when(both, F.concat(F.lit("POINT("), F.col("longitude").cast("string"), F.lit(" "),
                                   F.col("latitude").cast("string"), F.lit(")")))
-    listings = align_schema(listings.withColumn("latlon", point).withColumn("geography_latlon", point),
-                            LISTING_TABLE)
+    # Details that the stored catalog has no column for; NULL for listings without a delivered record.
+    built = props.select("id", "languages", "uploaded_image_count", "review_score_general", "feed_provider_url")
+    listings = listings.withColumn("latlon", point).join(built, "id", "left")
     return {
         "rental_property": listings,
         "rental_property_localize": details.build_localized(t.detail_feed, t.location_names),
@@ -80,6 +79,6 @@ def load_key_value(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> Dat
         pk, sk = KV_KEYS[name]
         part = exports.kv_items(df, name, pk, sk)
         items = part if items is None else items.unionByName(part)
-    items = materialize(items, "kv-items")
-    items.write.partitionBy("table").json(work_dir(spark, "key_value"))
-    return items
+    out = work_dir(spark, "key_value")
+    items.write.partitionBy("table").json(out)
+    return spark.read.schema(items.schema).json(out).select(*items.columns)

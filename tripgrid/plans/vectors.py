@@ -50,8 +50,12 @@ def create_collection(spark: SparkSession, path: str) -> None:
                           "distance string, dimensions int").write.json(f"{path}/meta")
 
 
-def import_vectors(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER) -> DataFrame:
-    """Embed every listing's newest record and upsert one point per listing."""
+def import_vectors(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER, collection: str | None = None) -> DataFrame:
+    """Embed every listing's newest record and upsert one point per listing.
+
+    ``collection`` is the folder of an earlier version; its other points are
+    kept. Without one, the collection starts empty.
+    """
     t = Tables(spark, root)
     newest = versions.newest_details(t.detail_feed, versions.PROPERTY_FIELDS)
     texts = vectors.record_texts(newest, t.location_names)
@@ -60,8 +64,10 @@ def import_vectors(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER) -> D
     payloads = props.select(F.col("id").alias("property_id"), vectors.json_safe_payload(props).alias("payload"))
     points = embedded.join(payloads, "property_id", "left").select("point_id", "property_id", "vector", "payload")
     base = work_dir(spark, "vectors")
-    create_collection(spark, f"{base}/v0")
-    current = spark.read.parquet(f"{base}/v0/points")
+    if collection is None:
+        collection = f"{base}/v0"
+        create_collection(spark, collection)
+    current = spark.read.parquet(f"{collection}/points")
     merged = mutations.upsert_rows(current, points, ["point_id"])
     merged.write.parquet(f"{base}/v1/points")
     out = spark.read.parquet(f"{base}/v1/points").join(texts, "property_id")
@@ -81,18 +87,24 @@ def sync_plan(catalog: DataFrame, stored: DataFrame) -> DataFrame:
 
 def run_sync(spark: SparkSession, catalog: DataFrame, stored: DataFrame, out_path: str,
              encoder=DEFAULT_ENCODER) -> DataFrame:
-    """Write the synced collection to ``out_path``; return the sync plan."""
+    """Write the synced collection to ``out_path``; return the sync plan.
+
+    New points carry the listing's payload. The numbers of points by action are
+    written beside the collection, to ``out_path`` + ``_counts``.
+    """
     plan = materialize(sync_plan(catalog, stored), "sync-plan")
     added = plan.where(F.col("action") == "added").select("property_id")
-    texts = vectors.embedding_texts(catalog.join(added.withColumnRenamed("property_id", "id"), "id", "left_semi"))
-    new_points = vectors.embed(texts, encoder).select(
-        uuid5(F.col("id")).alias("point_id"), F.col("id").alias("property_id"), "vector")
+    new = catalog.join(added.withColumnRenamed("property_id", "id"), "id", "left_semi")
+    new_points = vectors.embed(vectors.embedding_texts(new), encoder).join(vectors.vector_payloads(new), "id").select(
+        "point_id", F.col("id").alias("property_id"), "vector", "payload")
     removed = plan.where(F.col("action") == "removed").select("property_id")
     point_id = F.col("point_id") if "point_id" in stored.columns else uuid5(F.col("property_id"))
-    stored_pts = stored.select(point_id.alias("point_id"), "property_id", "vector")
+    payload = F.col("payload") if "payload" in stored.columns else F.lit(None).cast("string")
+    stored_pts = stored.select(point_id.alias("point_id"), "property_id", "vector", payload.alias("payload"))
     # Points without a listing id never match a removed id, so they stay untouched.
     kept = mutations.delete_keys(stored_pts, removed, ["property_id"])
     kept.unionByName(new_points).write.parquet(out_path)
+    plan.groupBy("action").count().write.parquet(f"{out_path}_counts")
     return plan
 
 

@@ -144,79 +144,3 @@ CATALOG = T.StructType([
 ])
 
 CATALOG_COLUMNS = [f.name for f in CATALOG.fields]
-
-
-# The full stored listing table: its 119 column names in table order.
-LISTING_TABLE_COLUMNS = """
-id amenities themes amenity_categories activities activity_categories archived bathroom_count bedroom_count
-bedrooms brand_id policy check_in check_out zip_code city state state_abbr country country_code display
-location_id location_walk_scores partner_location_id location_assign_retry parent_path partner_country_code
-partner_location categories feature_image s3_feature_image feed feed_provider_id quality_score_general
-feed_provider_url languages latlon geography_latlon max_occupancy min_stay minimum_confidence conversion_value
-conversions sessions property_score ml_property_score number_of_review occupancy online_ticket event_duration
-supported_languages owner_id booking_id vrbo_id hcom_id airbnb_id hometogo_id kayak_id expedia_id hotelplanner_id
-vio_id trip_id license_number listing_source_site property_name property_type property_type_categories
-property_type_category review_score_general review_score review_scores feed_provider_quality_score room_size_sqft
-room_type star_rating unit_number currency usd_price price_category images s3_images pickleball_court_count
-golf_count uploaded_image_count image_quality_score cluster_id cluster_id_json cluster_pos cluster_updated_at
-ranked_image property_slug complex_id complex_name duplicate_complex_id partners_url distance_from_center_miles
-distances property_manager host_type property_attributes chain_and_brand commission meal_plan duplicate_id
-duplicate_detect_timestamp property_flags has_s3_url synced_in_efs phone_number is_active published is_deleted
-is_expired updated_by created_at updated_at property_live_date property_modified_date property_highlights_map
-""".split()
-
-# Column types of the listing table, by type; every column not listed is text.
-_LISTING_TYPES = {
-    T.ArrayType(T.StringType()): """amenities themes amenity_categories activities activity_categories archived
-        parent_path languages property_type_categories images s3_images property_attributes meal_plan""",
-    T.IntegerType(): """bathroom_count bedroom_count brand_id location_assign_retry feed quality_score_general
-        max_occupancy min_stay conversions sessions number_of_review occupancy kayak_id unit_number
-        pickleball_court_count golf_count uploaded_image_count""",
-    T.ArrayType(T.IntegerType()): "bedrooms",
-    T.DoubleType(): """minimum_confidence conversion_value property_score ml_property_score review_score
-        feed_provider_quality_score room_size_sqft star_rating usd_price image_quality_score""",
-    T.BooleanType(): "online_ticket has_s3_url synced_in_efs is_active published is_deleted is_expired",
-    T.DecimalType(5, 2): "review_score_general",
-    T.TimestampType(): """cluster_updated_at duplicate_detect_timestamp created_at updated_at property_live_date
-        property_modified_date""",
-}
-_TYPE_OF = {name: dtype for dtype, names in _LISTING_TYPES.items() for name in names.split()}
-
-LISTING_TABLE = T.StructType([T.StructField(c, _TYPE_OF.get(c, T.StringType())) for c in LISTING_TABLE_COLUMNS])
-
-
-def _stored(columns: str, typed: dict) -> T.StructType:
-    """A stored table's schema from its column order; unlisted columns are text."""
-    type_of = {name: dtype for dtype, names in typed.items() for name in names.split()}
-    return T.StructType([T.StructField(c, type_of.get(c, T.StringType())) for c in columns.split()])
-
-
-# Stored child tables, columns in table order.
-STORED_TABLES = {
-    "rental_property": LISTING_TABLE,
-    "property_image_meta": _stored(
-        "id property_id feed url path label captions confidence image_quality_score predictions width height "
-        "country_code s3_url has_s3_url is_vector_generated is_deleted updated_at",
-        {T.LongType(): "id", T.DoubleType(): "confidence image_quality_score", T.IntegerType(): "width height",
-         T.BooleanType(): "has_s3_url is_vector_generated is_deleted", T.TimestampType(): "updated_at"}),
-    "property_reviews": _stored(
-        "id property_id feed country_code language_code score summary negative positive reviewer review_date "
-        "checkin_date checkout_date updated_at",
-        {T.DoubleType(): "score", T.TimestampType(): "review_date checkin_date checkout_date updated_at"}),
-    "rental_property_localize": _stored(
-        "id property_id address captions display feature_summary feed language policies property_description "
-        "area_description property_name property_type room_arrangement property_slug country_code is_translated "
-        "created_at updated_at",
-        {T.LongType(): "id", T.IntegerType(): "feed", T.BooleanType(): "is_translated",
-         T.TimestampType(): "created_at updated_at"}),
-    "price_history": _stored(
-        "id property_id price check_in check_out created_at feed country_code",
-        {T.LongType(): "id", T.DateType(): "check_in check_out", T.TimestampType(): "created_at"}),
-    "skip_properties": _stored(
-        "id property_id feed reason location_id updated_at updated_by",
-        {T.LongType(): "id", T.TimestampType(): "updated_at"}),
-}
-
-# Stored tables split into one partition per country code.
-COUNTRY_PARTITIONED = frozenset({"rental_property", "rental_property_localize", "property_image_meta",
-                                 "property_reviews", "price_history"})
