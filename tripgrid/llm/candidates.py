@@ -77,6 +77,8 @@ def similar_groups(shared: DataFrame, items: DataFrame, similar: Callable[[pa.Ar
         pairs = member.join(other, "band").where((F.col("label") != F.col("other")) & close).select(
             F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
         pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
+        if turn and pairs.isEmpty():
+            continue
         tried = tried.unionByName(pairs) if tried else pairs
         found = confirm(pairs, items, similar)
         links = links.unionByName(found) if links else found

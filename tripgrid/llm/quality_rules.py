@@ -103,8 +103,12 @@ def passes(rules: tuple[Rule, ...] = RULES) -> Column:
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents that pass all rules, with their own columns."""
-    return measure(docs).where(passes(rules)).select("document.*")
+    """The documents that pass all rules, with their own columns.
+
+    A filter would be pushed below the measures and repeat their expressions
+    many times over. Unpacking an array of one row or none is not.
+    """
+    return measure(docs).select(F.inline(F.when(passes(rules), F.array("document"))))
 
 
 def quality_measures(spark, data_root: str) -> DataFrame:
