@@ -3,8 +3,8 @@
 Comparing all items of a key would grow with the square of its group. Here the
 items of a key are compared with one of them, the hub, and the confirmed links
 are grouped. Keys that still hold several groups get other hubs in the next
-turns. In the end, items that no hub has joined are compared with all items of
-the other groups of their key, so no pair is missed.
+turns, for as long as these find links. In the end, items that no hub has joined
+are compared with all items of the other groups of their key, so no pair is missed.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from tripgrid.session import materialize
 
 MARKS = 1 << 25
 TURNS = 4
+#: Another hub follows only if the last one was similar to this share of what it was compared with.
+WORTHWHILE = 0.01
 
 
 def mark(numbers: DataFrame) -> Broadcast:
@@ -65,8 +67,9 @@ def similar_groups(shared: DataFrame, items: DataFrame, similar: Callable[[pa.Ar
     compares two columns of items.
     """
     member, links, tried = shared.select("band", "id", "sketch", F.col("id").alias("label")), None, None
-    for turn in range(TURNS + 1):
-        if turn < TURNS:
+    turn, by_hub = 0, True
+    while True:
+        if by_hub:
             # The first hub is the smallest id, which is the same for many keys of a group.
             order = F.xxhash64("id", "band", F.lit(turn)) if turn else F.lit(0).cast("long")
             other = member.groupBy("band").agg(F.min(F.struct(order.alias("order"), "id", "label", "sketch")).alias("hub")).select(
@@ -77,16 +80,18 @@ def similar_groups(shared: DataFrame, items: DataFrame, similar: Callable[[pa.Ar
         pairs = member.join(other, "band").where((F.col("label") != F.col("other")) & close).select(
             F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
         pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
-        if turn and pairs.isEmpty():
-            continue
-        tried = tried.unionByName(pairs) if tried else pairs
         found = confirm(pairs, items, similar)
-        links = links.unionByName(found) if links else found
-        groups = components(links, "a", "b")
+        tried, links = (tried.unionByName(pairs), links.unionByName(found)) if tried else (pairs, found)
+        n_found = found.count()
+        if n_found or not turn:
+            groups = components(links, "a", "b")
+        if not by_hub:
+            return groups
+        turn += 1
+        by_hub = turn < TURNS and n_found > WORTHWHILE * pairs.count()
         member = member.drop("label").join(groups, member["id"] == groups["node"], "left").select(
             "band", "id", "sketch", F.coalesce("label", "id").alias("label"))
         split = member.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band")
         member = materialize(member.join(split, "band"), "split_bands")
         if member.isEmpty():
-            break
-    return groups
+            return groups
