@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.operators.duplicates import components
@@ -58,26 +58,35 @@ def confirm(pairs: DataFrame, items: DataFrame, similar: Callable[[pa.Array, pa.
 
 
 def similar_groups(shared: DataFrame, items: DataFrame, similar: Callable[[pa.Array, pa.Array], np.ndarray],
-                   max_bits: int = 64) -> DataFrame:
+                   close: Callable[[Column, Column], Column]) -> DataFrame:
     """(node, label) of every item with a confirmed link; label is the smallest id of its group.
 
-    ``shared``: ``band``, ``id`` and ``sketch`` of keys with several items.
-    Sketches of similar items differ in at most ``max_bits`` bits; other pairs
-    are never made. ``items``: ``id`` and ``item`` of all of these. ``similar``
-    compares two columns of items.
+    ``shared``: ``band`` and ``id`` of keys with several items. ``items``: ``id``
+    and ``item`` of all of these. ``similar`` compares two columns of items.
+    ``close`` is true for the ``sketch`` columns of all similar items; pairs for
+    which it is false are never made. Small sketches are a column of ``shared``.
+    Wide ones are a column of ``items``, and serve only the last turn, where the
+    number of pairs isn't bound by the number of rows.
     """
-    member, links, tried = shared.select("band", "id", "sketch", F.col("id").alias("label")), None, None
+    narrow = "sketch" in shared.columns
+    carried = ["band", "id", *["sketch"] * narrow]
+    member, links, tried = shared.select(*carried, F.col("id").alias("label")), None, None
     turn, by_hub = 0, True
     while True:
         if by_hub:
             # The first hub is the smallest id, which is the same for many keys of a group.
             order = F.xxhash64("id", "band", F.lit(turn)) if turn else F.lit(0).cast("long")
-            other = member.groupBy("band").agg(F.min(F.struct(order.alias("order"), "id", "label", "sketch")).alias("hub")).select(
-                "band", F.col("hub.id").alias("other_id"), F.col("hub.label").alias("other"), F.col("hub.sketch").alias("other_sketch"))
+            hub = F.min(F.struct(order.alias("order"), *(c for c in member.columns if c != "band")))
+            other = member.groupBy("band").agg(hub.alias("hub")).select("band", "hub.*").drop("order")
+            wanted = F.col("label") != F.col("other_label")
         else:
-            other = member.select("band", F.col("id").alias("other_id"), F.col("label").alias("other"), F.col("sketch").alias("other_sketch"))
-        close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= max_bits
-        pairs = member.join(other, "band").where((F.col("label") != F.col("other")) & close).select(
+            if not narrow:
+                member = materialize(member.join(items.select("id", "sketch"), "id"), "sketched")
+            other, wanted = member, F.col("label") < F.col("other_label")
+        if "sketch" in member.columns:
+            wanted &= close(F.col("sketch"), F.col("other_sketch"))
+        other = other.select("band", *(F.col(c).alias(f"other_{c}") for c in other.columns if c != "band"))
+        pairs = member.join(other, "band").where(wanted).select(
             F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
         pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
         found = confirm(pairs, items, similar)
@@ -90,7 +99,7 @@ def similar_groups(shared: DataFrame, items: DataFrame, similar: Callable[[pa.Ar
         turn += 1
         by_hub = turn < TURNS and n_found > WORTHWHILE * pairs.count()
         member = member.drop("label").join(groups, member["id"] == groups["node"], "left").select(
-            "band", "id", "sketch", F.coalesce("label", "id").alias("label"))
+            *carried, F.coalesce("label", "id").alias("label"))
         split = member.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band")
         member = materialize(member.join(split, "band"), "split_bands")
         if member.isEmpty():

@@ -148,7 +148,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     several = keys.select("band", "id", "sketch", (F.min("id").over(own) != F.max("id").over(own)).alias("several"))
     shared = materialize(several.where("several").select("band", "id", "sketch").distinct(), "shared_segments")
     groups = similar_groups(shared, full_lines(texts, shared, min_chars),
-                            lambda left, right: within(left.to_pylist(), right.to_pylist(), edits), 4 * edits)
+                            lambda left, right: within(left.to_pylist(), right.to_pylist(), edits),
+                            lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= 4 * edits)
 
     lines = materialize(texts.mapInArrow(located, f"id bigint, doc_id {kind}, place bigint"), "lines")
     lines = lines.join(groups, lines["id"] == groups["node"], "left").select(F.coalesce("label", "id").alias("line"), "doc_id", "place")

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.llm.candidates import is_marked, mark, similar_groups
@@ -31,6 +31,7 @@ from tripgrid.session import materialize
 BANDS, SLOTS = 30, 5
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 50_000
+PARITY_WORDS = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -100,16 +101,40 @@ def sketch(docs: DataFrame, size: int, bands: int, slots: int) -> DataFrame:
         sketched, f"doc_id {kind}, n_shingles bigint, print1 bigint, print2 bigint, bands array<bigint>")
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of 64 * PARITY_WORDS parts of all possible shingles, whether the set has an odd number of them."""
+    bits = np.bincount((shingles >> np.uint64(7)) % np.uint64(64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def can_overlap(percent: int):
+    """Whether two sketches allow ``percent`` or more of the union in common.
+
+    Each shingle that only one set has changes one parity, so sets differ in at
+    least as many shingles as parities. Similar sets are never ruled out.
+    """
+
+    def close(x: Column, y: Column) -> Column:
+        odd = sum((F.bit_count(x["parities"][i].bitwiseXOR(y["parities"][i])) for i in range(PARITY_WORDS)), F.lit(0))
+        apart = F.greatest(odd.cast("long"), F.abs(x["size"] - y["size"]))
+        return (100 + percent) * apart <= (100 - percent) * (x["size"] + y["size"])
+
+    return close
+
+
 def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """``id`` and ``item`` (the shingles as bytes) of the documents with these ids, and of few others."""
+    """``id``, ``item`` (the shingles as bytes) and ``sketch`` of the documents with these ids, and of few others."""
     marks, kind = mark(ids.select(F.xxhash64("id"))), docs.schema["doc_id"].dataType.simpleString()
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.filter(pa.array(is_marked(marks.value, batch["mark"].to_numpy())))
-            yield pa.RecordBatch.from_arrays([own["doc_id"], pa.array([s.tobytes() for s in shingle_sets(own["text"], size)], pa.binary())], ["id", "item"])
+            sets = shingle_sets(own["text"], size)
+            sketches = pa.StructArray.from_arrays([
+                pa.array([len(s) for s in sets], pa.int64()), pa.array([parities(s) for s in sets], pa.list_(pa.int64()))], ["size", "parities"])
+            yield pa.RecordBatch.from_arrays([own["doc_id"], pa.array([s.tobytes() for s in sets], pa.binary()), sketches], ["id", "item", "sketch"])
 
-    found = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("mark")).mapInArrow(as_sets, f"id {kind}, item binary")
+    found = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("mark")).mapInArrow(as_sets, f"id {kind}, item binary, sketch struct<size: bigint, parities: array<bigint>>")
     return materialize(found.dropDuplicates(["id"]), "sets")
 
 
@@ -135,7 +160,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     keys = materialize(one.select("id", F.explode("bands").alias("band")), "bands")
     several = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     shared = materialize(keys.join(several, "band"), "shared_bands")
-    groups = similar_groups(shared.withColumn("sketch", F.lit(0)), full_sets(docs, shared, size), overlap(percent))
+    groups = similar_groups(shared, full_sets(docs, shared, size), overlap(percent), can_overlap(percent))
     one = one.join(groups, one["id"] == groups["node"], "left").select(
         "print1", "print2", F.coalesce("label", "id").alias("component_id"))
     return sketches.join(one, ["print1", "print2"], "left").select(
