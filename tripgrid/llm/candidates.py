@@ -44,6 +44,17 @@ def is_marked(marks: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return marks[place >> 6] >> (place & 63) & 1 == 1
 
 
+def parities(hashes: np.ndarray, words: int) -> np.ndarray:
+    """For each of 64 * ``words`` parts of all possible hashes, whether an odd number of these is in it."""
+    bits = np.bincount((hashes >> np.uint64(7)) % np.uint64(64 * words), minlength=64 * words) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def n_unlike(x: Column, y: Column, places: range) -> Column:
+    """How many parities differ in these places of two arrays. Each hash that only one side has changes one."""
+    return sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in places), F.lit(0)).cast("long")
+
+
 def confirm(pairs: DataFrame, items: DataFrame, similar: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
     """Those of the pairs (a, b) whose items are similar."""
 
@@ -61,30 +72,24 @@ def similar_groups(shared: DataFrame, items: DataFrame, similar: Callable[[pa.Ar
                    close: Callable[[Column, Column], Column]) -> DataFrame:
     """(node, label) of every item with a confirmed link; label is the smallest id of its group.
 
-    ``shared``: ``band`` and ``id`` of keys with several items. ``items``: ``id``
-    and ``item`` of all of these. ``similar`` compares two columns of items.
-    ``close`` is true for the ``sketch`` columns of all similar items; pairs for
-    which it is false are never made. Small sketches are a column of ``shared``.
-    Wide ones are a column of ``items``, and serve only the last turn, where the
-    number of pairs isn't bound by the number of rows.
+    ``shared``: ``band`` and ``id`` of keys with several items. ``items``: ``id``,
+    ``item`` and ``sketch`` of all of these. ``similar`` compares two columns of
+    items. ``close`` is true for the sketches of all similar items. The last turn,
+    where the number of rows doesn't bind that of pairs, makes no other pairs.
     """
-    narrow = "sketch" in shared.columns
-    carried = ["band", "id", *["sketch"] * narrow]
-    member, links, tried = shared.select(*carried, F.col("id").alias("label")), None, None
+    member, links, tried = shared.select("band", "id", F.col("id").alias("label")), None, None
     turn, by_hub = 0, True
     while True:
         if by_hub:
             # The first hub is the smallest id, which is the same for many keys of a group.
             order = F.xxhash64("id", "band", F.lit(turn)) if turn else F.lit(0).cast("long")
-            hub = F.min(F.struct(order.alias("order"), *(c for c in member.columns if c != "band")))
+            hub = F.min(F.struct(order.alias("order"), "id", "label"))
             other = member.groupBy("band").agg(hub.alias("hub")).select("band", "hub.*").drop("order")
             wanted = F.col("label") != F.col("other_label")
         else:
-            if not narrow:
-                member = materialize(member.join(items.select("id", "sketch"), "id"), "sketched")
-            other, wanted = member, F.col("label") < F.col("other_label")
-        if "sketch" in member.columns:
-            wanted &= close(F.col("sketch"), F.col("other_sketch"))
+            member = materialize(member.join(items.select("id", "sketch"), "id"), "sketched")
+            other = member
+            wanted = (F.col("label") < F.col("other_label")) & close(F.col("sketch"), F.col("other_sketch"))
         other = other.select("band", *(F.col(c).alias(f"other_{c}") for c in other.columns if c != "band"))
         pairs = member.join(other, "band").where(wanted).select(
             F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
@@ -99,7 +104,7 @@ def similar_groups(shared: DataFrame, items: DataFrame, similar: Callable[[pa.Ar
         turn += 1
         by_hub = turn < TURNS and n_found > WORTHWHILE * pairs.count()
         member = member.drop("label").join(groups, member["id"] == groups["node"], "left").select(
-            *carried, F.coalesce("label", "id").alias("label"))
+            "band", "id", F.coalesce("label", "id").alias("label"))
         split = member.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band")
         member = materialize(member.join(split, "band"), "split_bands")
         if member.isEmpty():

@@ -17,16 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgrid.llm.candidates import is_marked, mark, similar_groups
+from tripgrid.llm.candidates import is_marked, mark, n_unlike, parities, similar_groups
 from tripgrid.llm.words import Substrings, mix
 from tripgrid.session import materialize
 
 EDITS = 2
 MIN_CHARS = 40
 PIECE_CHARS = 200_000
+#: Lengths of the runs of characters in a line's sketch, and 64-bit words for each.
+GRAMS = ((1, 1), (2, 8), (3, 8))
 
 
 def code_points(text: str) -> np.ndarray:
@@ -48,12 +50,29 @@ class Lines:
         self.parts = Substrings(chars.astype(np.uint64) + np.uint64(1))
         self.ids = self.parts.hashes(self.starts, self.ends).view(np.int64)
 
-    def sketches(self) -> np.ndarray:
-        """64 parities of counts of character pairs. An edit changes four of them at most."""
-        pairs = (self.chars[:-1] * np.uint32(0x9E3779B1) ^ self.chars[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(26)
-        sums = np.zeros(len(self.chars) + 1, np.uint64)
-        np.bitwise_xor.accumulate(np.uint64(1) << pairs.astype(np.uint64), out=sums[1 : len(pairs) + 1])
-        return (sums[self.ends - 1] ^ sums[self.starts]).view(np.int64)
+
+def sketch(line: np.ndarray) -> np.ndarray:
+    """Parities of a line's single characters, pairs and triples, from its code points."""
+    chars, parts = line.astype(np.uint64), []
+    for size, n_words in GRAMS:
+        grams = mix(chars[: len(chars) - size + 1] + np.uint64(1))
+        for i in range(1, size):
+            grams = mix(grams + chars[i : len(chars) - size + 1 + i])
+        parts.append(parities(grams, n_words))
+    return np.concatenate(parts)
+
+
+def can_match(edits: int):
+    """Whether two sketches allow ``edits`` edits: one edit takes and adds at most n runs of n characters."""
+
+    def close(x: Column, y: Column) -> Column:
+        held, first = F.lit(True), 0
+        for size, n_words in GRAMS:
+            held &= n_unlike(x, y, range(first, first + n_words)) <= 2 * size * edits
+            first += n_words
+        return held
+
+    return close
 
 
 def pieces(texts: pa.Array, min_chars: int) -> Iterator[tuple[int, Lines]]:
@@ -139,17 +158,16 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
                 new = ~np.isin(ids, seen)
                 seen = np.concatenate([seen, ids[new]])
                 keys = segment_keys(lines, chosen[new], edits)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), *(pa.array(np.repeat(x, keys.shape[1])) for x in (
-                    ids[new], lines.sketches()[chosen[new]]))], ["band", "id", "sketch"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(ids[new], keys.shape[1]))], ["band", "id"])
 
-    keys = texts.mapInArrow(keyed, "band bigint, id bigint, sketch bigint")
+    keys = texts.mapInArrow(keyed, "band bigint, id bigint")
     # One shuffle: sort by key, then keep the keys of several lines.
     own = Window.partitionBy("band")
-    several = keys.select("band", "id", "sketch", (F.min("id").over(own) != F.max("id").over(own)).alias("several"))
-    shared = materialize(several.where("several").select("band", "id", "sketch").distinct(), "shared_segments")
+    several = keys.select("band", "id", (F.min("id").over(own) != F.max("id").over(own)).alias("several"))
+    shared = materialize(several.where("several").select("band", "id").distinct(), "shared_segments")
     groups = similar_groups(shared, full_lines(texts, shared, min_chars),
                             lambda left, right: within(left.to_pylist(), right.to_pylist(), edits),
-                            lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= 4 * edits)
+                            can_match(edits))
 
     lines = materialize(texts.mapInArrow(located, f"id bigint, doc_id {kind}, place bigint"), "lines")
     lines = lines.join(groups, lines["id"] == groups["node"], "left").select(F.coalesce("label", "id").alias("line"), "doc_id", "place")
@@ -159,7 +177,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
 
 
 def full_lines(texts: DataFrame, ids: DataFrame, min_chars: int) -> DataFrame:
-    """``id`` and ``item`` (the text) of the lines with these ids, and of few others."""
+    """``id``, ``item`` (the text) and ``sketch`` of the lines with these ids, and of few others."""
     marks = mark(ids.select("id"))
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,10 +185,12 @@ def full_lines(texts: DataFrame, ids: DataFrame, min_chars: int) -> DataFrame:
             for _, lines in pieces(batch[1], min_chars):
                 ids, chosen = np.unique(lines.ids, return_index=True)
                 keep = is_marked(marks.value, ids)
-                own = [lines.chars[lines.starts[i] : lines.ends[i]].tobytes().decode("utf-32-le", "surrogatepass") for i in chosen[keep]]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(own, pa.string())], ["id", "item"])
+                own = [lines.chars[lines.starts[i] : lines.ends[i]] for i in chosen[keep]]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(ids[keep]), pa.array([x.tobytes().decode("utf-32-le", "surrogatepass") for x in own], pa.string()),
+                    pa.array([sketch(x) for x in own], pa.list_(pa.int64()))], ["id", "item", "sketch"])
 
-    return materialize(texts.mapInArrow(marked, "id bigint, item string").dropDuplicates(["id"]), "marked_lines")
+    return materialize(texts.mapInArrow(marked, "id bigint, item string, sketch array<bigint>").dropDuplicates(["id"]), "marked_lines")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

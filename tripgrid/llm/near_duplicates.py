@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.llm.candidates import is_marked, mark, similar_groups
+from tripgrid.llm.candidates import is_marked, mark, n_unlike, parities, similar_groups
 from tripgrid.llm.words import mix, words
 from tripgrid.session import materialize
 
@@ -101,12 +101,6 @@ def sketch(docs: DataFrame, size: int, bands: int, slots: int) -> DataFrame:
         sketched, f"doc_id {kind}, n_shingles bigint, print1 bigint, print2 bigint, bands array<bigint>")
 
 
-def parities(shingles: np.ndarray) -> np.ndarray:
-    """For each of 64 * PARITY_WORDS parts of all possible shingles, whether the set has an odd number of them."""
-    bits = np.bincount((shingles >> np.uint64(7)) % np.uint64(64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
-
-
 def can_overlap(percent: int):
     """Whether two sketches allow ``percent`` or more of the union in common.
 
@@ -115,8 +109,7 @@ def can_overlap(percent: int):
     """
 
     def close(x: Column, y: Column) -> Column:
-        odd = sum((F.bit_count(x["parities"][i].bitwiseXOR(y["parities"][i])) for i in range(PARITY_WORDS)), F.lit(0))
-        apart = F.greatest(odd.cast("long"), F.abs(x["size"] - y["size"]))
+        apart = F.greatest(n_unlike(x["parities"], y["parities"], range(PARITY_WORDS)), F.abs(x["size"] - y["size"]))
         return (100 + percent) * apart <= (100 - percent) * (x["size"] + y["size"])
 
     return close
@@ -131,7 +124,7 @@ def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
             own = batch.filter(pa.array(is_marked(marks.value, batch["mark"].to_numpy())))
             sets = shingle_sets(own["text"], size)
             sketches = pa.StructArray.from_arrays([
-                pa.array([len(s) for s in sets], pa.int64()), pa.array([parities(s) for s in sets], pa.list_(pa.int64()))], ["size", "parities"])
+                pa.array([len(s) for s in sets], pa.int64()), pa.array([parities(s, PARITY_WORDS) for s in sets], pa.list_(pa.int64()))], ["size", "parities"])
             yield pa.RecordBatch.from_arrays([own["doc_id"], pa.array([s.tobytes() for s in sets], pa.binary()), sketches], ["id", "item", "sketch"])
 
     found = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("mark")).mapInArrow(as_sets, f"id {kind}, item binary, sketch struct<size: bigint, parities: array<bigint>>")
