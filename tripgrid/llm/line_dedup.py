@@ -1,13 +1,14 @@
 """Lines that repeat across documents, up to a few edits.
 
-A line within ``edits`` edits of another shares one of its ``edits`` + 1 equal
+Equal lines of any length are grouped by their hash. A line within ``edits`` edits of another shares one of its ``edits`` + 1 equal
 segments with it, at nearly the same place. Lines are therefore joined on
 hashes of (segment number, line length, segment), for the few places and
 lengths where a match can lie, and confirmed by edit distance. Groups of equal
 or similar lines keep their first line, in order of doc_id and position.
 
-Lines under ``min_chars`` characters stay, as headings and list items repeat in
-good texts. Null and empty texts have no such lines. Rows that share a doc_id
+Lines of up to 2 * ``edits`` * (``edits`` + 1) characters only repeat as exact
+copies, as so many edits turn them into quite other lines. Blank lines part
+paragraphs and never count as repeats. Null and empty texts have no lines. Rows that share a doc_id
 are one document. Lines are told apart by a 64-bit hash.
 """
 
@@ -25,7 +26,6 @@ from tripgrid.llm.words import Substrings, mix
 from tripgrid.session import materialize
 
 EDITS = 2
-MIN_CHARS = 40
 PIECE_CHARS = 200_000
 #: Lengths of the runs of characters in a line's sketch, and 64-bit words for each.
 GRAMS = ((1, 1), (2, 8), (3, 8))
@@ -36,7 +36,7 @@ def code_points(text: str) -> np.ndarray:
 
 
 class Lines:
-    """Lines of at least ``min_chars`` characters of some texts, as ranges of one array of code points."""
+    """Lines of at least ``min_chars`` characters of some texts, as ranges of one array of code points. Blank lines are left out."""
 
     def __init__(self, texts: list[str], min_chars: int):
         chars = code_points("\n".join(texts))
@@ -44,7 +44,8 @@ class Lines:
         starts = np.concatenate([[0], ends[:-1] + 1])
         counts = np.array([text.count("\n") + 1 for text in texts])
         place = np.arange(len(ends)) - np.repeat(np.cumsum(counts) - counts, counts)
-        kept = ends - starts >= min_chars
+        visible = np.concatenate([[0], np.cumsum((chars != 32) & ((chars < 9) | (chars > 13)))])
+        kept = (ends - starts >= min_chars) & (visible[ends] > visible[starts])
         self.row, self.place = np.repeat(np.arange(len(texts)), counts)[kept], place[kept]
         self.starts, self.ends, self.chars = starts[kept], ends[kept], chars
         self.parts = Substrings(chars.astype(np.uint64) + np.uint64(1))
@@ -137,16 +138,15 @@ def within(left: list[str], right: list[str], edits: int) -> np.ndarray:
     return result
 
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """doc_id and ``places`` (line numbers from 0, ascending) of the lines that repeat an earlier line."""
-    if min_chars <= 2 * edits * (edits + 1):
-        raise ValueError("lines are too short for this number of edits")
+    min_chars = 2 * edits * (edits + 1) + 1
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, lines in pieces(batch[1], min_chars):
+            for first, lines in pieces(batch[1], 1):
                 yield pa.RecordBatch.from_arrays([pa.array(lines.ids), batch[0].take(pa.array(lines.row + first)), pa.array(lines.place)], ["id", "doc_id", "place"])
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
