@@ -49,22 +49,26 @@ def rake(cells: DataFrame, sweeps: int = 4, tolerance: float = 1e-6) -> DataFram
 
     ``cells``: the dimensions, tokens and a target share per dimension. Rounds
     of ``sweeps`` sweeps run until no marginal is off by more than
-    ``tolerance``, or no longer improves because the targets contradict.
+    ``tolerance``. Where targets contradict, they end once ``wanted`` stays as it
+    is. Errors that shrink slowly are no sign of that: sources of almost one
+    language each take hundreds of sweeps.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     cells = cells.withColumn("wanted", F.col("tokens"))
-    before = float("inf")
+    smallest = F.least(*(F.col(f"target_{name}") for name in DIMENSIONS)) * total
     while True:
+        cells = cells.withColumn("before", F.col("wanted"))
         for _ in range(sweeps):
             for name in DIMENSIONS:
                 cells = cells.withColumn("wanted", F.col("wanted") * F.col(f"target_{name}") * total / F.sum("wanted").over(Window.partitionBy(name)))
         cells = materialize(cells, "cells")
         # The last dimension fits exactly after a sweep; the first is the farthest off.
         first = DIMENSIONS[0]
-        off = cells.groupBy(first).agg((F.sum("wanted") / F.max(f"target_{first}") / total - 1).alias("off")).agg(F.max(F.abs("off"))).first()[0]
-        if off is None or off <= tolerance or off >= before * 0.9:
-            return cells
-        before = off
+        off, change = cells.groupBy(first).agg(
+            (F.sum("wanted") / F.max(f"target_{first}") / total - 1).alias("off"),
+            F.max(F.abs(F.col("wanted") - F.col("before")) / smallest).alias("change")).agg(F.max(F.abs("off")), F.max("change")).first()
+        if off is None or off <= tolerance or change <= tolerance / 100:
+            return cells.drop("before")
 
 
 def draw(docs: DataFrame, topic: Column | None = None, power: float = 0.5, seed: int = 0) -> DataFrame:
