@@ -1,9 +1,9 @@
 """Secrets in texts: fixed patterns, and random strings found by token efficiency.
 
 A tokenizer learnt from ordinary text needs few tokens for words and many for
-random characters. Long runs that mix letters with digits and average few
-characters per token are therefore reported, unless they are digests,
-identifiers or numbers.
+random characters. Long runs of letters, digits and separators that average few
+characters per token are therefore reported, unless they are digests, UUIDs or
+numbers.
 
 A null text is an empty one. Spans count code points, with the end exclusive.
 """
@@ -28,10 +28,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
-#: Digests of 128 to 512 bits, UUIDs, and names joined from plain words and numbers.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: Digests of 128 to 512 bits, UUIDs, and plain numbers.
 KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
-                   r"|(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9+/_=-]+|([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)([+/_=-]+([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+))*")
+                   r"|(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9+/_=-]+")
 
 
 def default_vocabulary() -> str:
