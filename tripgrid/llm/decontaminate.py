@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.llm.fm_index import FMIndex
 from tripgrid.llm.words import ALPHANUMERIC, word_hashes, words
+from tripgrid.session import with_row_id
 
 WINDOW = 13
 SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -157,8 +158,9 @@ def n_hit():
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that benchmark passages contaminate."""
-    bad = find_passages(docs, benchmark).where(is_contaminated()).select(F.col("doc_id").alias("bad_id"))
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"]), "left_anti")
+    rows = with_row_id(docs)
+    bad = find_passages(rows, benchmark, "row_id").where(is_contaminated()).select(F.col("row_id").alias("bad_id"))
+    return rows.join(bad, rows["row_id"] == bad["bad_id"], "left_anti").select(*docs.columns)
 
 
 def benchmark_passages(spark, data_root: str) -> DataFrame:

@@ -8,8 +8,9 @@ or similar lines keep their first line, in order of doc_id and position.
 
 Lines of up to 2 * ``edits`` * (``edits`` + 1) characters only repeat as exact
 copies, as so many edits turn them into quite other lines. Blank lines part
-paragraphs and never count as repeats. Null and empty texts have no lines. Rows that share a doc_id
-are one document. Lines are told apart by a 64-bit hash.
+paragraphs and never count as repeats. Null and empty texts have no lines.
+Rows that share a doc_id are one document in `repeated_lines`; removal tells them
+apart. Lines are told apart by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.llm.candidates import is_marked, mark, n_unlike, parities, similar_groups
 from tripgrid.llm.words import Substrings, mix
-from tripgrid.session import materialize
+from tripgrid.session import materialize, with_row_id
 
 EDITS = 2
 PIECE_CHARS = 200_000
@@ -195,11 +196,12 @@ def full_lines(texts: DataFrame, ids: DataFrame, min_chars: int) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated lines. A document that loses all its text goes."""
-    found = repeated_lines(docs).select(F.col("doc_id").alias("found_id"), "places")
+    rows = with_row_id(docs)
+    found = repeated_lines(rows.select(F.col("row_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("found_id"), "places")
     lines = F.split("text", "\n")
     rest = F.array_join(F.transform(F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines) - F.lit(1).cast("long")), "places"),
                                     lambda i: F.get(lines, i.cast("int"))), "\n")
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left")
+    joined = rows.join(found, rows["row_id"] == found["found_id"], "left")
     joined = joined.withColumn("text", F.when(F.col("places").isNull(), F.col("text")).otherwise(rest))
     return joined.where(F.col("places").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
         *(F.when(F.col("places").isNull(), F.col(c)).otherwise(F.length("text")).cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))

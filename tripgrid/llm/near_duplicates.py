@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.llm.candidates import is_marked, mark, n_unlike, parities, similar_groups
 from tripgrid.llm.words import mix, words
-from tripgrid.session import materialize
+from tripgrid.session import materialize, with_row_id
 
 BANDS, SLOTS = 30, 5
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
@@ -161,9 +161,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """The documents without those that nearly equal one with a smaller doc_id."""
-    extra = near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("extra_id"))
-    return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
+    """The first row of each group of near copies, in order of doc_id, and all rows without copies."""
+    rows = with_row_id(docs)
+    extra = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).where("doc_id != component_id").select(F.col("doc_id").alias("extra_id"))
+    return rows.join(extra, rows["row_id"] == extra["extra_id"], "left_anti").select(*docs.columns)
 
 
 def duplicate_documents(spark, data_root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -85,3 +86,8 @@ def materialize(df, name: str = "step"):
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_row_id(docs):
+    """Writes the rows with a ``row_id`` each, also where doc_id is null or repeated. Row ids sort like doc_id."""
+    return materialize(docs.withColumn("row_id", F.struct("doc_id", F.monotonically_increasing_id().alias("row"))), "rows")
