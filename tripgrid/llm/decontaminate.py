@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.llm.fm_index import FMIndex
+from tripgrid.llm.rows import numbered
 from tripgrid.llm.words import ALPHANUMERIC, word_hashes, words
-from tripgrid.session import with_row_id
 
 WINDOW = 13
 SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -158,9 +158,9 @@ def n_hit():
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that benchmark passages contaminate."""
-    rows = with_row_id(docs)
+    rows = numbered(docs)
     bad = find_passages(rows, benchmark, "row_id").where(is_contaminated()).select(F.col("row_id").alias("bad_id"))
-    return rows.join(bad, rows["row_id"] == bad["bad_id"], "left_anti").select(*docs.columns)
+    return rows.join(bad, rows["row_id"] == bad["bad_id"], "left_anti").select("document.*")
 
 
 def benchmark_passages(spark, data_root: str) -> DataFrame:

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgrid.llm.candidates import is_marked, mark, n_unlike, parities, similar_groups
+from tripgrid.llm.rows import numbered
 from tripgrid.llm.words import Substrings, mix
-from tripgrid.session import materialize, with_row_id
+from tripgrid.session import materialize
 
 EDITS = 2
 PIECE_CHARS = 200_000
@@ -196,15 +197,17 @@ def full_lines(texts: DataFrame, ids: DataFrame, min_chars: int) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated lines. A document that loses all its text goes."""
-    rows = with_row_id(docs)
+    rows = numbered(docs)
     found = repeated_lines(rows.select(F.col("row_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("found_id"), "places")
     lines = F.split("text", "\n")
     rest = F.array_join(F.transform(F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines) - F.lit(1).cast("long")), "places"),
                                     lambda i: F.get(lines, i.cast("int"))), "\n")
     joined = rows.join(found, rows["row_id"] == found["found_id"], "left")
     joined = joined.withColumn("text", F.when(F.col("places").isNull(), F.col("text")).otherwise(rest))
-    return joined.where(F.col("places").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
-        *(F.when(F.col("places").isNull(), F.col(c)).otherwise(F.length("text")).cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return joined.where(F.col("places").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*(
+        F.when(F.col("places").isNull(), F.col(f"document.`{c}`")).otherwise(new[c].cast(docs.schema[c].dataType)).alias(c) if c in new
+        else F.col(f"document.`{c}`") for c in docs.columns))
 
 
 def line_repeats(spark, data_root: str) -> DataFrame:

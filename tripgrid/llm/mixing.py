@@ -85,9 +85,9 @@ def draw(docs: DataFrame, topic: Column | None = None, power: float = 0.5, seed:
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
-    """The drawn documents, with ``copies`` telling how often each is to be used."""
+    """The drawn documents, with ``copies`` telling how often each is to be used. Columns named topic or copies are replaced."""
     drawn = draw(docs).where("copies > 0")
-    return drawn.select("document.doc_id", "document.text", "document.lang", "document.source", "document.n_chars", "topic", "copies")
+    return drawn.select(*(F.col(f"document.`{c}`") for c in docs.columns if c not in ("topic", "copies")), "topic", "copies")
 
 
 def mixed_documents(spark, data_root: str) -> DataFrame:

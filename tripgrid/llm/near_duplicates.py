@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.llm.candidates import is_marked, mark, n_unlike, parities, similar_groups
+from tripgrid.llm.rows import numbered
 from tripgrid.llm.words import mix, words
-from tripgrid.session import materialize, with_row_id
+from tripgrid.session import materialize
 
 BANDS, SLOTS = 30, 5
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
@@ -162,9 +163,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
 
 def keep_first(docs: DataFrame) -> DataFrame:
     """The first row of each group of near copies, in order of doc_id, and all rows without copies."""
-    rows = with_row_id(docs)
+    rows = numbered(docs)
     extra = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).where("doc_id != component_id").select(F.col("doc_id").alias("extra_id"))
-    return rows.join(extra, rows["row_id"] == extra["extra_id"], "left_anti").select(*docs.columns)
+    return rows.join(extra, rows["row_id"] == extra["extra_id"], "left_anti").select("document.*")
 
 
 def duplicate_documents(spark, data_root: str) -> DataFrame:

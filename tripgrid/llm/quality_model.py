@@ -87,19 +87,26 @@ def fit(labelled: DataFrame, max_rows: int = 20_000) -> Ranking:
     """Learn from ``text`` and ``good`` (boolean) of at most ``max_rows`` labelled rows.
 
     The rows with the smallest hashes are taken, so the choice does not depend
-    on partitioning. Only their features reach the driver.
+    on partitioning. Features are measured where the texts are; only they move.
     """
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(list(features(batch["text"]))), batch["good"]], ["x", "good"])
+            x = pa.array(list(features(batch["text"])), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([x, batch["good"], batch["h"]], ["x", "good", "h"])
 
     chosen = labelled.where(F.col("good").isNotNull()).select("text", "good", F.xxhash64("text").alias("h"))
-    rows = chosen.orderBy("h").limit(max_rows).select("text", "good").mapInArrow(measured, "x array<double>, good boolean").toPandas()
+    rows = chosen.mapInArrow(measured, "x array<double>, good boolean, h bigint").orderBy("h").limit(max_rows).toPandas()
     x = np.stack(rows["x"]) if len(rows) else np.zeros((0, len(CLASSES) + 5))
     return learn(x, rows["good"].to_numpy(bool))
 
 
+def some_labels(labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """At most about ``max_rows`` of the labels, chosen by the hash of doc_id."""
+    share = max_rows / max(labels.count(), max_rows)
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+
+
 def rank(docs: DataFrame, model: Ranking, key: str = "doc_id") -> DataFrame:
     """``key`` and ``score`` (0 to 1) of every row."""
 
@@ -116,6 +123,7 @@ def quality_scores(spark, data_root: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_root}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_root}/labels.parquet").select("doc_id", (F.col("quality") == 1).alias("good"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = fit(docs.where(~held_out).join(labels, "doc_id"))
+    # Ids are chosen before any text is read, so that few enough remain to send them to the texts.
+    model = fit(docs.join(F.broadcast(some_labels(labels.where(~held_out))), "doc_id"))
     return rank(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                     (F.col("score") >= model.cut).cast("int").alias("predicted"))
