@@ -96,3 +96,31 @@ def judged(url, rules):
     fits = [(len(h + p), len(h), v, h + p) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
     best = max(fits, default=(0, 0, "allow", None))
     return host, path, best[3], best[2]
+
+
+def alignment(docs, left, right):
+    """By doc_id: tokens on both sides, groups, links, best links, sum of the links' counts and the groups' text.
+
+    ``left`` and ``right`` give a text's tokens as (id, bytes).
+    """
+    found, counts = {}, {}
+    for doc, text in docs:
+        sides = [side(text) if text else [] for side in (left, right)]
+        if any(b"".join(t for _, t in side) != b" " + (text or "").encode() for side in sides):
+            found[doc] = None
+            continue
+        ranges = []
+        for side in sides:
+            end = 0
+            ranges.append([(i, end, end := end + len(t)) for i, t in side])
+        links = [(a, b) for a, start, end in ranges[0] for b, low, high in ranges[1] if start < high and low < end]
+        both = sorted({end for *_, end in ranges[0]} & {end for *_, end in ranges[1]})
+        groups = ["|".join(",".join(str(i) for i, _, end in side if low < end <= high) for side in ranges) for low, high in zip([0, *both], both)]
+        found[doc] = len(ranges[0]), len(ranges[1]), groups, links
+        for link in links:
+            counts[link] = counts.get(link, 0) + 1
+    highest = {}
+    for (_, b), n in counts.items():
+        highest[b] = max(n, highest.get(b, 0))
+    return {doc: (one[0], one[1], len(one[2]), len(one[3]), sum(counts[x] == highest[x[1]] for x in one[3]), sum(counts[x] for x in one[3]), sha(";".join(one[2])))
+            if one else (0, 0, 0, 0, 0, 0, "") for doc, one in found.items()}

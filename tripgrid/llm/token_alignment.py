@@ -171,6 +171,8 @@ class Aligner:
 
     def align(self, texts: list[str]) -> list[Aligned | None]:
         """Aligns texts that are laid end to end, so that each vocabulary has one list of ends. None: not spelled."""
+        if not texts:
+            return []
         parts = [CUT.split(t) for t in texts]
         numbers = self.numbers([p for own in parts for p in own])
         first = starts_of(np.array([len(p) for p in parts]))
