@@ -189,3 +189,27 @@ def test_single_pass_price_patch_matches_separate_picks(spark):
                                                               .select("id", "currency", "usd_price").collect()))
     assert sorted(map(tuple, dates.collect()), key=repr) == sorted(
         map(tuple, children.latest_stay_dates(run.t.price_feed, known).collect()), key=repr)
+
+
+def test_changed_columns(spark):
+    schema = "id string, a string, b array<string>, n double"
+    old = spark.createDataFrame([("same", None, ["x"], 1.0), ("null", None, ["x"], 1.0), ("list", "t", ["x", "y"], 1.0), ("gone", "t", None, 1.0)], schema)
+    new = spark.createDataFrame([("same", None, ["x"], 1), ("null", "", [], 1), ("list", "t", ["y", "x"], 2), ("new", None, None, None)],
+                                "id string, a string, b array<string>, n int")
+    got = {r.id: (r.change, r.changed_columns) for r in mutations.changed_columns(old, new, "id", ["n", "b", "a"]).collect()}
+    assert got == {"null": ("changed", ["a", "b"]), "list": ("changed", ["b", "n"]), "new": ("inserted", [])}
+
+
+def test_merged_catalog_shows_no_changes(spark):
+    root = data("sf0.01")
+    changes = catalog_jobs.catalog_changes(spark, root)
+    assert changes.where("change = 'inserted'").count() > 0 and changes.where("change = 'changed'").count() > 0
+    merged, built = catalog_jobs.upsert_listings(spark, root), catalog_jobs.build_properties(spark, root)
+    assert mutations.changed_columns(merged, built, "id", mutations.UPSERT_COLUMNS).count() == 0
+
+
+def test_run_counts_scores_of_new_listings(spark):
+    root = data("sf0.01")
+    counts = dict(catalog_jobs.import_run_counts(spark, root).collect())
+    scored = catalog_jobs.import_catalog(spark, root).where("review_scores IS NOT NULL").count()
+    assert counts["score_updates"] == scored

@@ -42,6 +42,13 @@ def test_drop_records_keep_partial_fields(spark):
     assert {r.path for r in drops.quarantine_bad_files(files).collect()} == {"b.json", "c.json", "e.json"}
 
 
+def test_single_quotes_are_not_json(spark):
+    files = spark.createDataFrame([("a.json", "reviews", "['R1']"), ("b.json", "reviews", "[{'id': 'R1'}]"), ("c.json", "reviews", '[{"id": "it\'s"}]')],
+                                  "path string, feed string, body string").withColumn("arrived_at", F.current_timestamp())
+    assert {r.path for r in drops.quarantine_bad_files(files).collect()} == {"a.json", "b.json"}
+    assert [r.id for r in drops.read_drop_files(files).collect()] == ["it's"]
+
+
 def write_json(path, value):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:

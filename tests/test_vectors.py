@@ -138,3 +138,22 @@ def test_import_keeps_earlier_points(spark):
     vector_jobs.import_vectors(spark, data("sf0.001"), collection=earlier)
     merged = spark.read.parquet(work_dir(spark, "x").rsplit("/", 1)[0] + "/vectors-*/v1/points")
     assert merged.where("property_id = 'old'").count() == 1
+
+
+def test_sync_embeds_only_changed_texts(spark):
+    t = Tables(spark, data("sf0.01"))
+    encoder, out = vectors.WordCountEncoder(), work_dir(spark, "sync-test") + "/points"
+    stored = {r.property_id: r for r in t.synced_points.collect()}
+    got = {r.property_id: r for r in vector_jobs.sync_changed(t.listing_catalog, t.synced_points, out, vector_jobs.DEFAULT_RUN_TS, encoder).collect()}
+    assert {r.action for r in got.values()} == {"added", "updated", "kept", "removed"}
+    assert set(got) == set(stored) | {r.id for r in t.listing_catalog.select("id").collect()}
+    for id_, r in got.items():
+        if r.action == "removed":
+            assert r.text is None and r.vector is None
+        else:
+            assert np.allclose(r.vector, encoder.encode([r.text])[0], atol=1e-6)
+        assert r.action != "kept" or r.vector == stored[id_].vector
+    points = spark.read.parquet(out)
+    assert {(r.payload is None) == (got[r.property_id].action == "kept") for r in points.collect()} == {True}
+    again = vector_jobs.sync_changed(t.listing_catalog, points, out + "2", vector_jobs.DEFAULT_RUN_TS, encoder)
+    assert {r.action for r in again.collect()} == {"kept"} and again.count() == points.count() == t.listing_catalog.count()

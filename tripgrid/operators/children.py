@@ -98,6 +98,26 @@ def build_price_history(prices: DataFrame, known: DataFrame, run_ts) -> DataFram
     )
 
 
+def price_calendar(prices: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """The newest and the lowest quote of each known listing for each stay start date.
+
+    Quotes without a start date, a currency or a total are left out. The lowest total is
+    that of quotes in the newest one's currency. Quotes are reduced per currency before
+    they are shuffled, so a listing with very many quotes costs no more than others.
+    """
+    url, currency = F.col("urls.web.detail"), F.col("price.currency")
+    quotes = distinct_positions(prices.where(F.col("id").isNotNull() & (currency != "") & F.col("price.total").isNotNull())).select(
+        F.col("id").alias("property_id"), stay_date(url, "start_date").alias("check_in"), stay_date(url, "end_date").alias("check_out"),
+        currency.alias("currency"), F.col("price.total").alias("total"), source_order().alias("order")).where("check_in IS NOT NULL")
+    by_currency = quotes.groupBy("property_id", "check_in", "currency").agg(
+        F.max(F.struct("order", "check_out", "total")).alias("newest"), F.min("total").alias("lowest_total"), F.count("*").alias("quotes"))
+    current = by_currency.groupBy("property_id", "check_in").agg(
+        F.max(F.struct("newest", "currency", "lowest_total")).alias("current"), F.sum("quotes").alias("quotes"))
+    known = known_ids.select(F.col("id").alias("property_id"))
+    return current.join(known, "property_id", "left_semi").select(
+        "property_id", "check_in", "current.newest.check_out", "current.currency", "current.newest.total", "current.lowest_total", "quotes")
+
+
 def latest_prices(prices: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Newest snapshot per known listing that has a currency and a total."""
     cur = F.col("price.currency")

@@ -80,6 +80,21 @@ def upsert_listings(catalog: DataFrame, props: DataFrame, run_ts) -> DataFrame:
     return j.select(*cols)
 
 
+def changed_columns(target: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """What an upsert of ``source`` would change: ``key``, change, changed_columns, and the ``old`` and ``new`` values.
+
+    One row per source row that is new (`inserted`) or differs in one of the columns
+    (`changed`). Two NULLs are equal, and values compare in the target's types.
+    """
+    new = source.select(key, F.struct(*(F.col(c).cast(target.schema[c].dataType).alias(c) for c in columns)).alias("new"))
+    both = new.join(target.select(key, F.struct(*columns).alias("old")), key, "left")
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in sorted(columns))))
+    inserted = F.col("old").isNull()
+    return both.select(key, F.when(inserted, "inserted").otherwise("changed").alias("change"),
+                       F.when(inserted, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"),
+                       "old", "new").where("change = 'inserted' OR size(changed_columns) > 0")
+
+
 def patch_prices(catalog: DataFrame, prices: DataFrame, dates: DataFrame) -> DataFrame:
     """Patch currency/usd_price and the two stay dates of matched listings.
 

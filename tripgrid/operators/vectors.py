@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,6 +59,17 @@ class HashingEncoder:
         return out.astype(np.float32)
 
 
+class WordCountEncoder:
+    """Counts words by the CRC-32 of their UTF-8 bytes and scales the counts to unit length."""
+
+    def encode(self, texts: list[str]) -> np.ndarray:
+        out = np.zeros((len(texts), DIMENSIONS))
+        for row, text in enumerate(texts):
+            for word in re.findall(r"[^ ,.:]+", text.lower()):
+                out[row, zlib.crc32(word.encode()) % DIMENSIONS] += 1
+        return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1)).astype(np.float32)
+
+
 def embed(df: DataFrame, encoder, text_col: str = "text", out_col: str = "vector",
           batch_size: int = 100) -> DataFrame:
     """Add ``out_col`` = encoder(text) for every row, in Arrow batches."""

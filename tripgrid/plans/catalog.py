@@ -106,6 +106,18 @@ def build_price_history(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -
     return children.build_price_history(t.price_feed, _known(t), run_ts)
 
 
+def price_calendar(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return children.price_calendar(t.price_feed, _known(t))
+
+
+def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What importing the detail drops would insert and change in the stored catalog."""
+    t = Tables(spark, root)
+    changes = mutations.changed_columns(t.listing_catalog, build_properties(spark, root), "id", mutations.UPSERT_COLUMNS)
+    return changes.select("id", "change", "changed_columns", F.col("old.country_code").alias("old_country_code"), "new.country_code")
+
+
 def latest_prices(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return children.latest_prices(t.price_feed, _known(t))
@@ -265,7 +277,7 @@ def run_counts(run: ImportRun, tables: dict[str, DataFrame]) -> DataFrame:
         metric("skip_rows", tables["skip_properties"]),
         metric("orphan_reviews", children.orphan_reviews(t.review_feed, known)),
         metric("orphan_prices", children.orphan_prices(t.price_feed, known)),
-        metric("score_updates", children.latest_scores(t.score_feed, t.listing_catalog.select("id"))
+        metric("score_updates", children.latest_scores(t.score_feed, known)
                .where(F.col("review_scores").isNotNull())),
         metric("catalog_rows", tables["listing_catalog"]),
     ]
@@ -517,3 +529,13 @@ from listing_catalog c left join (
     select *, row_number() over (partition by id order by source_path desc, source_pos desc) rn
     from score_feed where id is not null) where rn = 1) s on s.id = c.id
 """
+
+PRICE_CALENDAR_SQL = f"""
+with quotes as (
+  select * from ({BUILD_PRICE_HISTORY_SQL}) where check_in is not null and total is not null and currency <> ''),
+newest as (
+  select * from quotes qualify row_number() over (partition by property_id, check_in order by source_path desc, source_pos desc) = 1)
+select n.property_id, n.check_in, n.check_out, n.currency, n.total,
+  min(q.total) filter (q.currency = n.currency) lowest_total, count(*) quotes
+from newest n join quotes q using (property_id, check_in) group by 1, 2, 3, 4, 5
+"""

@@ -8,6 +8,8 @@ folder; the folder being read is never overwritten.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tripgrid.operators import details, duplicates, mutations, vectors, versions
 from tripgrid.session import materialize, work_dir
 from tripgrid.sources.tables import Tables
 
+DEFAULT_RUN_TS = datetime(2026, 5, 1, tzinfo=timezone.utc)
 DEFAULT_ENCODER = vectors.HashingEncoder()
 DEFAULT_QUERY_TEXT = "boat tour in the harbour at sunset"
 COLLECTION_META = {"distance": "cosine", "dimensions": vectors.DIMENSIONS}
@@ -114,6 +117,39 @@ def sync_vectors(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER) -> Dat
     return run_sync(spark, t.listing_catalog, t.listing_vectors, out, encoder)
 
 
+def sync_changed(catalog: DataFrame, points: DataFrame, out_path: str, run_ts, encoder) -> DataFrame:
+    """Write the collection as the catalog now wants it to ``out_path``; return property_id, action, text and vector.
+
+    ``points`` hold the listing fields that their vectors were made from. Only listings
+    whose text is new or differs are embedded; they get the current fields and payload.
+    Other points stay as they are, those of removed listings go. The numbers of points by
+    action are written beside the collection, to ``out_path`` + ``_counts``.
+    """
+    new = vectors.embedding_texts(catalog).select(F.col("id").alias("property_id"), "text", F.lit(True).alias("listed"))
+    old = vectors.embedding_texts(points.withColumnRenamed("property_id", "id")).select(
+        F.col("id").alias("property_id"), F.col("text").alias("old_text"), F.lit(True).alias("stored"))
+    action = F.when(F.col("listed").isNull(), "removed").when(F.col("stored").isNull(), "added") \
+              .when(F.col("text") == F.col("old_text"), "kept").otherwise("updated")
+    plan = materialize(new.join(old, "property_id", "full_outer").select("property_id", action.alias("action"), "text"), "sync_plan")
+    changed = materialize(vectors.embed(plan.where("action IN ('added', 'updated')"), encoder), "embedded")
+    kept = points.join(plan.where("action = 'kept'"), "property_id").select(*plan.columns, *(c for c in points.columns if c not in plan.columns))
+
+    fields = catalog.withColumnRenamed("id", "property_id").join(
+        vectors.vector_payloads(catalog).select(F.col("id").alias("property_id"), "payload"), "property_id")
+    fresh = fields.join(changed.select("property_id", "vector"), "property_id").withColumn("synced_at", F.lit(run_ts).cast("timestamp"))
+    names = [*(c for c in points.columns if c != "payload"), "payload"]
+    stored = kept if "payload" in points.columns else kept.withColumn("payload", F.lit(None).cast("string"))
+    stored.select(*names).unionByName(fresh.select(*names)).write.parquet(out_path)
+    plan.groupBy("action").count().write.parquet(f"{out_path}_counts")
+    removed = plan.where("action = 'removed'").withColumn("vector", F.lit(None).cast("array<float>"))
+    return kept.select(*changed.columns).unionByName(changed).unionByName(removed)
+
+
+def vector_sync_changed(spark: SparkSession, root: str, encoder=vectors.WordCountEncoder(), run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    t = Tables(spark, root)
+    return sync_changed(t.listing_catalog, t.synced_points, work_dir(spark, "vector_sync") + "/points", run_ts, encoder)
+
+
 def first_stored_id(points: DataFrame) -> str | None:
     """The smallest listing id with a stored point (the default search subject)."""
     row = points.where(F.col("property_id").isNotNull()).agg(F.min("property_id")).first()
