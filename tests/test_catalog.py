@@ -213,3 +213,14 @@ def test_run_counts_scores_of_new_listings(spark):
     counts = dict(catalog_jobs.import_run_counts(spark, root).collect())
     scored = catalog_jobs.import_catalog(spark, root).where("review_scores IS NOT NULL").count()
     assert counts["score_updates"] == scored
+
+
+def test_complete_listings_agree_with_the_import(spark):
+    root = data("sf0.01")
+    got = {r.id: r for r in catalog_jobs.complete_listings(spark, root).collect()}
+    imported = {r.id: r for r in catalog_jobs.import_catalog(spark, root).collect()}
+    assert set(got) == {r.id for r in catalog_jobs.build_properties(spark, root).select("id").collect()}
+    for id_, r in got.items():
+        assert all(r[c] == imported[id_][c] for c in ("property_name", "currency", "usd_price", "check_in", "check_out", "review_scores"))
+        assert r.uploaded_image_count >= len(r.images) and r.feed_provider_url == (r.partners_url.web and r.partners_url.web[:600])
+    assert any(r.partners_url.app for r in got.values())

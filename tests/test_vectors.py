@@ -157,3 +157,11 @@ def test_sync_embeds_only_changed_texts(spark):
     assert {(r.payload is None) == (got[r.property_id].action == "kept") for r in points.collect()} == {True}
     again = vector_jobs.sync_changed(t.listing_catalog, points, out + "2", vector_jobs.DEFAULT_RUN_TS, encoder)
     assert {r.action for r in again.collect()} == {"kept"} and again.count() == points.count() == t.listing_catalog.count()
+
+
+def test_main_listing_of_duplicates(spark):
+    groups = spark.createDataFrame([(i, g) for g, ids in (("a", "abcd"), ("e", "ef"), ("g", "gh"), ("i", "ij")) for i in ids], "property_id string, group_id string")
+    listings = [("a", 1, None), ("b", 9, True), ("c", 5, False), ("d", 5, False), ("e", 1, True), ("f", 1, False), ("g", None, False), ("h", 0, None), ("i", 3, False)]
+    catalog = spark.createDataFrame(listings, "id string, number_of_review int, is_deleted boolean")
+    got = {tuple(r) for r in duplicates.main_listings(groups, catalog).collect()}
+    assert got == {("a", "c", 3), ("c", None, 3), ("d", "c", 3), ("g", "h", 2), ("h", None, 2)}

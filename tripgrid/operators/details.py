@@ -116,6 +116,11 @@ def photo_urls() -> F.Column:
     return F.filter(urls, lambda u: u.isNotNull() & (u != ""))
 
 
+def partner_links(newest: DataFrame) -> DataFrame:
+    """(id, partners_url): the whole links to a listing's page on the web and in the app, as delivered."""
+    return newest.select("id", F.struct(F.col("urls.web.detail").alias("web"), F.col("urls.app.detail").alias("app")).alias("partners_url"))
+
+
 def build_properties(newest: DataFrame, location_names: DataFrame, country_names: DataFrame) -> DataFrame:
     """Flatten each listing's newest record into the listing table's detail columns."""
     d = with_geo_columns(newest, location_names)

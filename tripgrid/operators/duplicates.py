@@ -204,3 +204,16 @@ def duplicate_groups(pairs: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("property_id"), F.col("label").alias("group_id"),
                                                F.col("group_size").cast("long"))
+
+
+def main_listings(groups: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(id, duplicate_id, group_size): each listing of a duplicate group with the one to keep, which has none itself.
+
+    The listing with the most reviews is kept, then the smallest id. Deleted and
+    unknown listings don't count, and groups with fewer than two others have no rows.
+    """
+    present = catalog.where(~F.coalesce("is_deleted", F.lit(False))).select("id", F.coalesce("number_of_review", F.lit(-1)).alias("reviews"))
+    members = groups.select("group_id", F.col("property_id").alias("id")).join(present, "id")
+    kept = members.groupBy("group_id").agg(
+        F.min(F.struct((-F.col("reviews")).alias("order"), "id"))["id"].alias("main_id"), F.count("*").alias("group_size")).where("group_size > 1")
+    return members.join(kept, "group_id").select("id", F.when(F.col("id") != F.col("main_id"), F.col("main_id")).alias("duplicate_id"), "group_size")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.operators import children, details, mutations, versions
-from tripgrid.session import work_dir
+from tripgrid.session import materialize, work_dir
 from tripgrid.sources.tables import Tables
 
 # Fixed load time, so reruns of the same drops produce identical rows.
@@ -293,6 +293,18 @@ def import_catalog(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> Dat
     return written["listing_catalog"].select(*IMPORT_COLUMNS)
 
 
+def complete_listings(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Every delivered listing with its links, price, stay dates and scores, as search and key-value stores need it."""
+    run = ImportRun(spark, root, run_ts)
+    prices = ["currency", "usd_price", "check_in", "check_out"]
+    current = run.finish(materialize(run.merged.select("id", "country_code", *prices), "current")).select("id", *prices, "review_scores")
+    links = details.partner_links(versions.newest_details(run.t.detail_feed, ["urls"]))
+    return run.props.join(links, "id").join(current, "id").select(
+        "id", "property_name", "property_slug", "country_code", "country", "city", "display", "latitude", "longitude", "activity_categories",
+        "languages", "images", "uploaded_image_count", "review_score_general", "number_of_review", "feed_provider_url", "partners_url",
+        *prices, "review_scores")
+
+
 def import_run_counts(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     written = run_import(spark, root, work_dir(spark, "import_run_counts"), run_ts)
     return written["run_counts"]

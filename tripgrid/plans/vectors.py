@@ -216,6 +216,11 @@ def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return run_duplicate_detection(spark, root, work_dir(spark, "duplicates"))["groups"]
 
 
+def link_duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Which listing to keep in place of each duplicate in the catalog."""
+    return duplicates.main_listings(duplicate_groups(spark, root), Tables(spark, root).listing_catalog)
+
+
 def approx_duplicate_pairs(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.approx_pairs(Tables(spark, root).listing_vectors)
 
