@@ -49,6 +49,21 @@ def test_ngram_join_repeated_and_missing_keys(spark):
     assert sorted(got, key=str) == sorted([(3, 3), (3, 3), (None, 3), (5, 3), (7, 7), (7, 7)], key=str)
 
 
+def test_ngram_join_of_large_sets(spark):
+    """Pairs just above and just below the threshold, in texts with many more n-grams than keys."""
+    rng, texts = random.Random(8), []
+    for seed in range(40):
+        base = words(2000, seed, 10**6).split()
+        for changes in (0, 36, 44):  # each changed word takes four n-grams with it
+            own = base[:]
+            for place in rng.sample(range(499), changes):
+                own[4 * place + 2] = f"new{rng.random()}"
+            texts.append(" ".join(own))
+    got = {r[0]: tuple(r[1:]) for r in ngram_join.linked_documents(frame(spark, texts), 4, 85).collect()}
+    assert got == plain.groups(list(enumerate(texts)), 4, 85)
+    assert len({component for _, component in got.values()}) < len(texts)
+
+
 def test_tree_walk_equals_set_comparison():
     rng = random.Random(2)
     for _ in range(300):

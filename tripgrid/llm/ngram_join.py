@@ -19,6 +19,7 @@ about n * n / 2**64.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,8 @@ from tripgrid.session import materialize
 MANY, LISTED = 5, 1 << 18
 STEP = 256
 RARE = np.uint64(1 << 63)
+#: The chance that two similar sets share no key.
+MISSED = 1e-12
 
 
 def common_ngrams(docs: DataFrame, size: int) -> Broadcast:
@@ -63,13 +66,27 @@ def in_order(ngrams: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.nd
     return np.concatenate([np.sort(places[at[listed]]), ngrams[~listed] >> np.uint64(1) | RARE])
 
 
+def key_count(codes: np.ndarray, percent: int) -> int:
+    """How many of the last n-grams of a set are its keys.
+
+    A similar set lacks at most ``spare`` of its n-grams, so one more always holds a
+    shared one. Rare n-grams stand in the order of their hashes, so that each of the
+    last ones is shared with a probability of 1 - ``spare`` / ``rare`` or more, and in
+    large sets far fewer do.
+    """
+    spare = len(codes) - -(-percent * len(codes) // 100)
+    rare = len(codes) - int(np.searchsorted(codes, RARE))
+    return min(spare + 1, math.ceil(math.log(MISSED) / math.log(spare / rare))) if 0 < spare < rare else spare + 1
+
+
 def sketch(docs: DataFrame, common: Broadcast, size: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit fingerprint of the set (print1, print2) and its last n-grams as keys."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch["text"], size)
-            keys = [in_order(s, common.value)[-(len(s) - -(-percent * len(s) // 100) + 1) :] if len(s) else s for s in sets]
+            ordered = [in_order(s, common.value) for s in sets]
+            keys = [s[-key_count(s, percent) :] if len(s) else s for s in ordered]
             bounds = np.cumsum([0, *map(len, keys)])
             prints = [np.array([f(s) for s in sets], np.uint64).view(np.int64) for f in (
                 lambda s: np.add.reduce(mix(s)), lambda s: np.add.reduce(mix(s ^ RARE)))]
