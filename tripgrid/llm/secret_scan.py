@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import tiktoken
@@ -28,7 +28,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: A run that holds other secrets is judged by what is left of it, from this many characters on.
+LEFT = 12
 #: Digests of 128 to 512 bits, UUIDs, and plain numbers.
 KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
                    r"|(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9+/_=-]+")
@@ -50,6 +52,28 @@ def tokenizer(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
 
+def outside(text: str, runs: Iterable[re.Match], spans: list[tuple[int, int, int]]) -> Iterator[tuple[re.Match, str]]:
+    """Each run with its characters outside all spans. Both are walked once, in order."""
+    held: list[list[int]] = []
+    for start, _, end in sorted(spans):
+        if held and start <= held[-1][1]:
+            held[-1][1] = max(held[-1][1], end)
+        else:
+            held.append([start, end])
+    at = 0
+    for run in runs:
+        while at < len(held) and held[at][1] <= run.start():
+            at += 1
+        left, place = [], run.start()
+        while at < len(held) and held[at][0] < run.end():
+            left.append(text[place : held[at][0]])
+            place = held[at][1]
+            if place > run.end():
+                break
+            at += 1
+        yield run, "".join(left) + text[place : run.end()]
+
+
 def find_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float = 2.0) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all secrets, in order; ``kind`` is a place in KINDS."""
     lowered = text.lower()
@@ -59,11 +83,9 @@ def find_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: floa
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    found = list(spans)
-    for m in RUN.finditer(text):
-        if not KNOWN.fullmatch(m[0]) and not any(a < m.end() and m.start() < b for a, _, b in found):
-            if len(m[0]) <= max_chars_per_token * len(encoding.encode_ordinary(m[0])):
-                spans.append((m.start(), 3, m.end()))
+    for m, left in outside(text, RUN.finditer(text), spans[:]):
+        if len(left) >= LEFT and not KNOWN.fullmatch(m[0]) and len(left) <= max_chars_per_token * len(encoding.encode_ordinary(left)):
+            spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
 

@@ -11,6 +11,7 @@ section without tokens. Repeated rows are counted each.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,21 @@ def token_sizes(encoding: tiktoken.Encoding) -> np.ndarray:
     return sizes
 
 
+#: The encoder's split pattern runs out of stack on very long blanks. They are always one piece,
+#: but for the last one before a word. Python alone counts four control characters as blanks.
+BLANKS = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
+
+def encode(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """The tokens of a text of any length."""
+    ids, place = [], 0
+    for m in BLANKS.finditer(text):
+        end = m.end() - (m.end() < len(text))
+        ids += encoding.encode_ordinary(text[place : m.start()]) + encoding._encode_single_piece(text[m.start() : end])
+        place = end
+    return ids + encoding.encode_ordinary(text[place:])
+
+
 def count_tokens(docs: DataFrame, ranks: bytes, key: str = "doc_id") -> DataFrame:
     """``key``, ``section`` (from 0), ``start_byte``, ``n_tokens`` for each section of every row."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -56,7 +72,7 @@ def count_tokens(docs: DataFrame, ranks: bytes, key: str = "doc_id") -> DataFram
                 for value in part[1]:
                     text = value.as_py() or ""
                     starts.append(section_starts(text.encode()))
-                    counts.append(attribute(encoding.encode_ordinary(text), sizes, starts[-1]))
+                    counts.append(attribute(encode(text, encoding), sizes, starts[-1]))
                 lengths = [len(s) for s in starts]
                 yield pa.RecordBatch.from_arrays([
                     part[0].take(pa.array(np.repeat(np.arange(len(part)), lengths))),

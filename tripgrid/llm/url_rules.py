@@ -84,7 +84,7 @@ def judge(urls: DataFrame, rules: DataFrame, key: str = "page_id", ranges: int |
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_rules: list[tuple[str, str, dict[str, str]]] = []
-        place = None
+        place, longest = None, 0  # of the rules' paths
         for batch in batches:
             out = []
             for row in batch.to_pylist():
@@ -95,10 +95,10 @@ def judge(urls: DataFrame, rules: DataFrame, key: str = "page_id", ranges: int |
                 if row["spread"] < 0:
                     if not open_rules or open_rules[-1][0] != row["key"]:
                         open_rules.append((row["key"], row["host"], {}))
-                    paths = open_rules[-1][2]
+                    paths, longest = open_rules[-1][2], max(longest, len(row["path"]))
                     paths[row["path"]] = max(row["verdict"], paths.get(row["path"], ""))
                 else:
-                    out.append((row["id"], row["host"], row["path"], *best(open_rules, row["path"])))
+                    out.append((row["id"], row["host"], row["path"], *best(open_rules, row["path"][:longest])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 5, [batch.schema.field("id").type, *[pa.string()] * 4])],
                 [key, "host", "path", "rule", "verdict"])
