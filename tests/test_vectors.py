@@ -165,3 +165,35 @@ def test_main_listing_of_duplicates(spark):
     catalog = spark.createDataFrame(listings, "id string, number_of_review int, is_deleted boolean")
     got = {tuple(r) for r in duplicates.main_listings(groups, catalog).collect()}
     assert got == {("a", "c", 3), ("c", None, 3), ("d", "c", 3), ("g", "h", 2), ("h", None, 2)}
+
+
+def test_equal_vectors_give_each_tile_pair_its_best_matches_only(spark):
+    """Made-up listings: many share one vector."""
+    rows = [(f"PR{i:04d}", [1.0, 0.0]) for i in range(120)] + [("PR9000", [0.0, 1.0]), ("PR9001", [0.1, 1.0])]
+    points = spark.createDataFrame(rows, "property_id string, vector array<float>")
+    want = brute_pairs(points.collect(), limit=10)
+    for tile in (2048, 25):
+        tiled = duplicates.tiled_pairs(duplicates.keyed_points(points), None, 0.95, tile, 10)
+        tiles = -(-len(rows) // tile)
+        assert tiled.groupBy("p_key").count().agg(F.max("count")).first()[0] <= 10 * tiles
+        got = {(r.property_id, r.duplicate_id): r.score for r in duplicates.similar_pairs(points, limit=10, tile_size=tile).collect()}
+        assert got == want
+
+
+def test_stored_duplicates_are_replaced_and_looked_up(spark, tmp_path):
+    """Made-up listings."""
+    def points(*near):
+        rows = [("a", [1.0, 0.0, 0.0]), ("b", [0.0, 1.0, 0.0]), ("c", [0.0, 0.0, 1.0]), *((i, [0.01, 1.0, 0.0]) for i in near)]
+        spark.createDataFrame(rows, "property_id string, vector array<float>").write.mode("overwrite").parquet(f"{tmp_path}/listing_vectors.parquet")
+
+    def found(listing_id=None):
+        return sorted(r.duplicate_id for r in vector_jobs.duplicates_of_listing(spark, str(tmp_path), listing_id).collect())
+
+    points("d")
+    assert found() == ["d"] and found("d") == ["b"] and found("a") == found("unknown") == []
+    before = vector_jobs.detect_duplicates(spark, str(tmp_path))
+    points("d", "e")
+    assert found("b") == ["d"]  # the stored pairs, until they are computed anew
+    vector_jobs.detect_duplicates(spark, str(tmp_path))
+    assert found("b") == ["d", "e"]
+    assert before.count() == 2

@@ -4,8 +4,8 @@ connected components of the resulting pairs.
 Exact detection multiplies tiles of at most `tile_size` vectors: every point
 is sent to the tile pairs it takes part in and each pair of tiles is one
 grouped-map task doing a float64 matrix product (numpy), emitting only scores
-at or above the threshold. No candidate pair list is ever materialized, and no
-task holds more than two tiles.
+at or above the threshold, and of these each point's best `limit`, so that many
+equal vectors don't give all their pairs. No task holds more than two tiles.
 
 The approximate variant first buckets points by random-hyperplane signatures
 (Charikar's SimHash, several independent tables) and runs the same tiled
@@ -29,6 +29,7 @@ from tripgrid.session import materialize
 THRESHOLD = 0.95
 LIMIT = 500
 TILE_SIZE = 2048
+PAIR_COLUMNS = ("p_key", "q_key", "property_id", "duplicate_id", "score")
 PAIR_SCHEMA = "p_key string, q_key string, property_id string, duplicate_id string, score double"
 
 
@@ -39,44 +40,42 @@ def keyed_points(vectors: DataFrame) -> DataFrame:
     return pts.select(key.alias("key"), "property_id", "vector")
 
 
-def _pairs_frame(p_key, q_key, pid, did, score) -> pd.DataFrame:
-    """A pair frame with fixed dtypes, so empty results convert cleanly to Arrow."""
-    return pd.DataFrame({
-        "p_key": pd.Series([str(x) for x in p_key], dtype=object),
-        "q_key": pd.Series([str(x) for x in q_key], dtype=object),
-        "property_id": pd.Series([str(x) for x in pid], dtype=object),
-        "duplicate_id": pd.Series([str(x) for x in did], dtype=object),
-        "score": pd.Series([float(x) for x in score], dtype="float64"),
-    })
+def best_columns(scores: np.ndarray, threshold: float, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of each row's ``limit`` highest scores from ``threshold`` on; of equal ones, the first."""
+    wanted = scores >= threshold
+    for row in np.flatnonzero(wanted.sum(1) > limit):
+        columns = np.flatnonzero(wanted[row])
+        wanted[row, columns[np.argsort(-scores[row, columns], kind="stable")[limit:]]] = False
+    return np.nonzero(wanted)
 
 
-def _tile_product(threshold: float):
+def _tile_product(threshold: float, limit: int):
+    """Each point's best matches in one pair of tiles. No other can be among its best ``limit`` overall."""
+
+    def unit(side: pd.DataFrame) -> np.ndarray:
+        vectors = np.vstack(side["vector"].to_numpy()).astype(np.float64)
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def matches(points: pd.DataFrame, others: pd.DataFrame, scores: np.ndarray) -> pd.DataFrame:
+        rows, columns = best_columns(scores, threshold - 1e-9, limit)
+        p, q = points.iloc[rows], others.iloc[columns]
+        return pd.DataFrame({"p_key": p["key"].to_numpy(), "q_key": q["key"].to_numpy(), "property_id": p["property_id"].to_numpy(),
+                             "duplicate_id": q["property_id"].to_numpy(), "score": scores[rows, columns]})
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["side"] == 0]
-        right = pdf[pdf["side"] == 1]
+        left, right = (pdf[pdf["side"] == side].sort_values(["property_id", "key"]) for side in (0, 1))
         if left.empty or right.empty:
-            return _pairs_frame([], [], [], [], [])
-        a = np.vstack(left["vector"].to_numpy()).astype(np.float64)
-        b = np.vstack(right["vector"].to_numpy()).astype(np.float64)
-        a /= np.linalg.norm(a, axis=1, keepdims=True)
-        b /= np.linalg.norm(b, axis=1, keepdims=True)
-        s = a @ b.T
-        same_tile = bool(pdf["same"].iloc[0])
-        rows, cols = np.nonzero(s >= threshold - 1e-9)
-        lk, rk = left["key"].to_numpy(), right["key"].to_numpy()
-        lid, rid = left["property_id"].to_numpy(), right["property_id"].to_numpy()
-        out = {"p_key": list(lk[rows]), "q_key": list(rk[cols]), "property_id": list(lid[rows]),
-               "duplicate_id": list(rid[cols]), "score": list(s[rows, cols])}
-        if not same_tile:  # the mirrored direction of a cross-tile pair
-            out = {"p_key": out["p_key"] + out["q_key"], "q_key": out["q_key"] + out["p_key"],
-                   "property_id": out["property_id"] + out["duplicate_id"],
-                   "duplicate_id": out["duplicate_id"] + out["property_id"], "score": out["score"] * 2}
-        return _pairs_frame(out["p_key"], out["q_key"], out["property_id"], out["duplicate_id"], out["score"])
+            return pd.DataFrame({c: pd.Series(dtype="float64" if c == "score" else object) for c in PAIR_COLUMNS})
+        # Rounded, so that equal vectors tie wherever they stand in the product.
+        scores = np.round(unit(left) @ unit(right).T, 12)
+        found = matches(left, right, scores)
+        return found if pdf["same"].iloc[0] else pd.concat([found, matches(right, left, scores.T)])
+
     return run
 
 
-def tiled_pairs(points: DataFrame, group_col: str | None, threshold: float, tile_size: int) -> DataFrame:
-    """All (p, q) with cosine >= threshold within each group (or overall).
+def tiled_pairs(points: DataFrame, group_col: str | None, threshold: float, tile_size: int, limit: int = LIMIT) -> DataFrame:
+    """Each point's ``limit`` best (p, q) with cosine >= threshold in every pair of tiles of each group (or overall).
 
     Includes each point paired with itself. Groups larger than ``tile_size``
     are split into tiles; every tile pair (t <= u) is one task.
@@ -97,7 +96,7 @@ def tiled_pairs(points: DataFrame, group_col: str | None, threshold: float, tile
     # In a same-tile group every point is on both sides.
     same = fanned.where(F.col("same")).withColumn("side", F.lit(1))
     fanned = fanned.unionByName(same)
-    pairs = fanned.groupBy(gcol, "_t", "_u").applyInPandas(_tile_product(threshold), PAIR_SCHEMA)
+    pairs = fanned.groupBy(gcol, "_t", "_u").applyInPandas(_tile_product(threshold, limit), PAIR_SCHEMA)
     return pairs
 
 
@@ -114,7 +113,7 @@ def similar_pairs(vectors: DataFrame, threshold: float = THRESHOLD, limit: int =
                   tile_size: int = TILE_SIZE) -> DataFrame:
     """Exact directed duplicate pairs (property_id, duplicate_id, score)."""
     pts = keyed_points(vectors)
-    return cap_and_drop_self(tiled_pairs(pts, None, threshold, tile_size), threshold, limit)
+    return cap_and_drop_self(tiled_pairs(pts, None, threshold, tile_size, limit), threshold, limit)
 
 
 def _signatures(tables: int, bits: int, dim: int, seed: int):
@@ -164,7 +163,7 @@ def approx_pairs(vectors: DataFrame, threshold: float = THRESHOLD, limit: int =
         "p_key", "q_key", "property_id", "duplicate_id", cosine(F.col("pv"), F.col("qv")).alias("score"))
     scored = scored.where(F.col("score") >= threshold - 1e-9)
     large = shared.where(F.col("_n") > small_bucket).select("key", "bucket").join(pts, "key")
-    tiled = tiled_pairs(large, "bucket", threshold, tile_size)
+    tiled = tiled_pairs(large, "bucket", threshold, tile_size, limit)
     selves = pts.select(F.col("key").alias("p_key"), F.col("key").alias("q_key"), "property_id",
                         F.col("property_id").alias("duplicate_id"),
                         cosine(F.col("vector"), F.col("vector")).alias("score"))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.functions.ids import uuid5
-from tripgrid.operators import details, duplicates, mutations, vectors, versions
-from tripgrid.session import materialize, work_dir
+from tripgrid.operators import details, duplicates, mutations, publish, vectors, versions
+from tripgrid.session import materialize, table_dir, work_dir
 from tripgrid.sources.tables import Tables
 
 DEFAULT_RUN_TS = datetime(2026, 5, 1, tzinfo=timezone.utc)
@@ -187,33 +187,25 @@ def search_similar(spark: SparkSession, root: str, listing_id: str | None = None
     return search_by_text(spark, root, query, k, encoder)
 
 
-def run_duplicate_detection(spark: SparkSession, root: str, out_dir: str) -> dict[str, DataFrame]:
-    """Recompute the whole duplicate pair table, derive groups and report both counts.
+def run_duplicate_detection(points: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Recompute the whole duplicate pair table, its groups and the numbers of both.
 
-    Each run writes a complete new pair table into its own run folder, which
-    replaces the previous run's table for readers; earlier folders are never
-    modified or removed.
+    Each of the three tables under ``out_dir`` (``pairs``, ``groups``, ``counts``) is
+    replaced in one step; `publish.current_table` reads it.
     """
-    pairs = duplicates.similar_pairs(Tables(spark, root).listing_vectors)
-    pairs.write.mode("errorifexists").parquet(f"{out_dir}/property_duplicate_groups")
-    stored = spark.read.parquet(f"{out_dir}/property_duplicate_groups")
-    groups = duplicates.duplicate_groups(stored)
-    groups.write.mode("errorifexists").parquet(f"{out_dir}/duplicate_groups")
-    groups = spark.read.parquet(f"{out_dir}/duplicate_groups")
-    counts = stored.agg(F.count(F.lit(1)).alias("value")).select(F.lit("pairs").alias("metric"), "value") \
-        .unionByName(groups.agg(F.countDistinct("group_id").alias("value"))
-                     .select(F.lit("groups").alias("metric"), "value"))
-    counts.write.mode("errorifexists").parquet(f"{out_dir}/detection_counts")
-    counts = spark.read.parquet(f"{out_dir}/detection_counts")
-    return {"pairs": stored, "groups": groups, "counts": counts}
+    pairs = publish.replace_table(duplicates.similar_pairs(points), f"{out_dir}/pairs")
+    groups = publish.replace_table(duplicates.duplicate_groups(pairs), f"{out_dir}/groups")
+    counts = pairs.agg(F.count(F.lit(1)).alias("value")).select(F.lit("pairs").alias("metric"), "value") \
+        .unionByName(groups.agg(F.countDistinct("group_id").alias("value")).select(F.lit("groups").alias("metric"), "value"))
+    return {"pairs": pairs, "groups": groups, "counts": publish.replace_table(counts, f"{out_dir}/counts")}
 
 
 def detect_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return run_duplicate_detection(spark, root, work_dir(spark, "duplicates"))["pairs"]
+    return run_duplicate_detection(Tables(spark, root).listing_vectors, table_dir(spark, "duplicates", root))["pairs"]
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
-    return run_duplicate_detection(spark, root, work_dir(spark, "duplicates"))["groups"]
+    return run_duplicate_detection(Tables(spark, root).listing_vectors, table_dir(spark, "duplicates", root))["groups"]
 
 
 def link_duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -226,8 +218,13 @@ def approx_duplicate_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicates_of_listing(spark: SparkSession, root: str, listing_id: str | None = None) -> DataFrame:
-    """A listing's duplicates; without ``listing_id``, those of the smallest id that has any."""
-    pairs = materialize(duplicates.similar_pairs(Tables(spark, root).listing_vectors), "pairs")
+    """A listing's duplicates in the stored pair table, which is only computed where there is none yet.
+
+    Without ``listing_id``, those of the smallest id that has any.
+    """
+    pairs = publish.current_table(spark, table_dir(spark, "duplicates", root) + "/pairs")
+    if pairs is None:
+        pairs = detect_duplicates(spark, root)
     if listing_id is None:
         listing_id = pairs.agg(F.min("property_id")).first()[0]
     return pairs.where(F.col("property_id") == F.lit(listing_id)).select("duplicate_id", "score")

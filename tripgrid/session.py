@@ -8,6 +8,7 @@ where a fresh folder per run is created.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -66,6 +67,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/tripgrid-out/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def table_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The fixed place of a table that jobs derive from the tables in ``source``."""
+    root = ensure_checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+    return f"{root}/tripgrid-tables/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None when it is remote."""
     if path.startswith("file:"):
