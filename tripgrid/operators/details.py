@@ -9,6 +9,8 @@ measured size allows and shuffles otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,8 +123,8 @@ def partner_links(newest: DataFrame) -> DataFrame:
     return newest.select("id", F.struct(F.col("urls.web.detail").alias("web"), F.col("urls.app.detail").alias("app")).alias("partners_url"))
 
 
-def build_properties(newest: DataFrame, location_names: DataFrame, country_names: DataFrame) -> DataFrame:
-    """Flatten each listing's newest record into the listing table's detail columns."""
+def build_properties(newest: DataFrame, location_names: DataFrame, country_names: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Flatten each listing's newest record into the listing table's detail columns; ``carry`` names columns kept as they are."""
     d = with_geo_columns(newest, location_names)
     countries = resolve_country_names(country_names).select(
         F.col("country_code").alias("_c_cc"), F.col("country").alias("country"))
@@ -135,7 +137,7 @@ def build_properties(newest: DataFrame, location_names: DataFrame, country_names
     empty = F.array().cast("array<string>")
     score = F.coalesce(F.col("ratings.score"), F.lit(0.0))
     return d.select(
-        "id",
+        "id", *carry,
         F.substring("id", 1, 100).alias("booking_id"),
         F.lit(FEED_CODE).cast("int").alias("feed"),
         F.lit(PROPERTY_TYPE).alias("property_type"),
