@@ -33,7 +33,8 @@ def test_random_strings_around_other_secrets(encoding):
     assert secret_scan.find_spans("key Zq8xK2vWp9JtR4mX", encoding) == [(4, 3, 20)]
     plain = "export_database_password=Qz8xK2vWp9JtR4mX"
     assert [k for _, k, _ in secret_scan.find_spans(plain, encoding)] == [0]
-    assert secret_scan.find_spans("an international/organisation_directory", encoding) == []
+    for plain in ("an international/organisation_directory", "Schpfgegebeunger", "ERSCHSCHBERBERTZ"):
+        assert secret_scan.find_spans(plain, encoding) == []
 
 
 def test_long_blanks_are_encoded_like_short_ones(encoding, monkeypatch):

@@ -28,7 +28,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: Shorter runs need a digit, since rare long words also take many tokens.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9]|[A-Za-z+/_=-]{20})[A-Za-z0-9+/_=-]{16,}")
 #: A run that holds other secrets is judged by what is left of it, from this many characters on.
 LEFT = 12
 #: Digests of 128 to 512 bits, UUIDs, and plain numbers.
