@@ -197,3 +197,28 @@ def test_stored_duplicates_are_replaced_and_looked_up(spark, tmp_path):
     vector_jobs.detect_duplicates(spark, str(tmp_path))
     assert found("b") == ["d", "e"]
     assert before.count() == 2
+
+
+def shuffled_rows(df):
+    """How many rows the exchanges of a query write, by the metrics of its executed plan."""
+    rows = df._jdf.queryExecution()
+    rows.toRdd().count()
+
+    def below(plan):
+        kind = plan.getClass().getSimpleName()
+        inner = {"AdaptiveSparkPlanExec": "executedPlan", "ShuffleQueryStageExec": "plan", "BroadcastQueryStageExec": "plan"}.get(kind)
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        children = [getattr(plan, inner)()] if inner else [plan.children().apply(i) for i in range(plan.children().size())]
+        return own + sum(map(below, children))
+
+    return below(rows.executedPlan())
+
+
+def test_pair_search_sends_points_to_few_places(spark):
+    """Made-up listings, without any duplicates."""
+    rng = np.random.default_rng(1)
+    rows = [(f"PR{i:04d}", [float(x) for x in rng.standard_normal(64)]) for i in range(600)]
+    points = spark.createDataFrame(rows, "property_id string, vector array<float>")
+    assert shuffled_rows(duplicates.similar_pairs(points, tile_size=20)) <= 2 * len(rows)
+    # Two bits a table put hundreds of points into each bucket.
+    assert shuffled_rows(duplicates.approx_pairs(points, tables=4, bits=2)) <= 2 * 4 * len(rows)
