@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,30 +86,28 @@ class StreamState:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self.fs = self._Path(self.dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _read_text(self, path) -> str:
+    def _markers(self) -> list:
+        """The marker files of all committed batches, in batch order."""
+        folder = self._Path(f"{self.dir}/commits")
+        if not self.fs.exists(folder):
+            return []
+        return sorted((s.getPath() for s in self.fs.listStatus(folder) if s.getPath().getName().endswith(".json")),
+                      key=lambda path: path.getName())
+
+    def _read_marker(self, path) -> dict:
         stream = self.fs.open(path)
         try:
-            data = bytearray()
-            buf = stream.read()
-            while buf != -1:
-                data.append(buf)
-                buf = stream.read()
+            return json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
         finally:
             stream.close()
-        return bytes(data).decode("utf-8")
 
     def commits(self) -> list[dict]:
         """Commit records of every committed batch, in batch order."""
-        folder = self._Path(f"{self.dir}/commits")
-        if not self.fs.exists(folder):
-            return []
-        names = sorted(s.getPath().getName() for s in self.fs.listStatus(folder)
-                       if s.getPath().getName().endswith(".json"))
-        return [json.loads(self._read_text(self._Path(f"{self.dir}/commits/{n}"))) for n in names]
+        return [self._read_marker(path) for path in self._markers()]
 
     def last_commit(self) -> dict | None:
-        done = self.commits()
-        return done[-1] if done else None
+        markers = self._markers()
+        return self._read_marker(markers[-1]) if markers else None
 
     def committed(self) -> int:
         """The last committed batch id, -1 before the first batch."""
@@ -134,6 +133,12 @@ class StreamState:
     def write(self, name: str, version: str, df: DataFrame) -> None:
         df.write.mode("errorifexists").parquet(f"{self.dir}/{version}/{name}")
 
+    def write_all(self, version: str, tables: dict[str, DataFrame]) -> None:
+        """Write tables that don't depend on each other at the same time, as small batches leave most cores idle."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            for written in [pool.submit(self.write, name, version, df) for name, df in tables.items()]:
+                written.result()
+
     def history(self, schema: T.StructType) -> DataFrame:
         """Matched snapshots of every committed batch."""
         paths = [f"{self.dir}/{c['version']}/history" for c in self.commits()]
@@ -186,7 +191,9 @@ class IncrementalImport:
         if last is not None and batch_id <= int(last["batch_id"]):
             return  # already applied; a replay after restart changes nothing
         version = st.new_version(batch_id)
-        rows = batch.dropDuplicates(["feed", "source_path", "source_pos"]).persist()
+        # Streams run without adaptive execution, so a small batch would be cached in as many parts as a shuffle has.
+        rows = batch.dropDuplicates(["feed", "source_path", "source_pos"]) \
+            .coalesce(self.spark.sparkContext.defaultParallelism).persist()
         try:
             self._apply(rows, version, None if last is None else last["version"])
         finally:
@@ -211,33 +218,31 @@ class IncrementalImport:
 
         sc_new = _feed(rows, "score_feed").where(F.col("id").isNotNull()).select("id", "source_path", "source_pos",
                                                                                "breakdown")
-        st.write("scores", v, self._merge_latest(prev("scores"), sc_new, ["id"]))
+        tables = {"scores": self._merge_latest(prev("scores"), sc_new, ["id"])}
 
         pr = _feed(rows, "price_feed")
         cur = F.col("price.currency")
         q = pr.where(F.col("id").isNotNull() & cur.isNotNull() & (cur != "") & F.col("price.total").isNotNull()) \
               .select("id", "source_path", "source_pos", cur.alias("currency"), F.col("price.total").alias("usd_price"))
-        st.write("prices", v, self._merge_latest(prev("prices"), q, ["id"]))
+        tables["prices"] = self._merge_latest(prev("prices"), q, ["id"])
         url = F.col("urls.web.detail")
         d = pr.where(F.col("id").isNotNull()).select(
             "id", "source_path", "source_pos", stay_date(url, "start_date").alias("ci"),
             stay_date(url, "end_date").alias("co")).where(F.col("ci").isNotNull() | F.col("co").isNotNull())
-        st.write("dates", v, self._merge_latest(prev("dates"), d, ["id"]))
+        tables["dates"] = self._merge_latest(prev("dates"), d, ["id"])
 
         cand_p = prev("held_prices").unionByName(pr.where(F.col("id").isNotNull()).drop("arrived_at")) \
                                     .dropDuplicates(["source_path", "source_pos"])
-        matched_p = cand_p.join(known, "id", "left_semi")
-        st.write("history", v, matched_p)
-        held_p = cand_p.join(known, "id", "left_anti")
-        st.write("held_prices", v, held_p)
+        tables["history"] = cand_p.join(known, "id", "left_semi")
+        tables["held_prices"] = cand_p.join(known, "id", "left_anti")
 
         rv = _feed(rows, "review_feed").where(F.col("attraction").isNotNull()).drop("arrived_at")
         cand_r = prev("held_reviews").unionByName(rv).dropDuplicates(["source_path", "source_pos"])
         parents = known.select(F.col("id").alias("attraction"))
         matched_r = cand_r.join(parents, "attraction", "left_semi").where(F.col("id").isNotNull())
-        st.write("reviews", v, self._merge_latest(prev("reviews"), matched_r, ["id", "attraction"]))
-        held_r = cand_r.join(parents, "attraction", "left_anti")
-        st.write("held_reviews", v, held_r)
+        tables["reviews"] = self._merge_latest(prev("reviews"), matched_r, ["id", "attraction"])
+        tables["held_reviews"] = cand_r.join(parents, "attraction", "left_anti")
+        st.write_all(v, tables)
         held_r = st.table("held_reviews", v, sch["held_reviews"])
         held_p = st.table("held_prices", v, sch["held_prices"])
         st.write("skips", v, children.build_skips(held_r, held_p, known))
