@@ -59,3 +59,46 @@ def test_incremental_import_applies_new_files_once(spark):
 
     again = incremental.import_incremental(spark, landing, root, base + "/work", RUN_TS)
     assert again.price_history().count() == 3
+
+
+def review(id_, listing, path):
+    return {"id": id_, "attraction": listing, "text": "made up", "source_path": path, "source_pos": 0, "arrived_at": T0}
+
+
+def imported(spark, most_folders, monkeypatch):
+    """A run over one drop a batch: prices and reviews of listings that are known, come later or never come."""
+    monkeypatch.setattr(incremental, "MOST_FOLDERS", most_folders)
+    base = local_path(work_dir(spark, "stream-unit"))
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    for day in range(1, 5):
+        path = f"data/search/2026-01-0{day}/a.json"
+        drop(spark, landing, f"p{day}", "price_feed", [snap("LATE", path, 0, day * 1.0), snap("NEVER", path, 1, 5.0)], day * 1_000)
+    drop(spark, landing, "r1", "review_feed", [review("R1", "LATE", "data/reviews/2026-01-01/a.json"),
+                                               review("R2", "NEVER", "data/reviews/2026-01-01/b.json")], 5_000)
+    drop(spark, landing, "d1", "detail_feed", [detail("LATE", "data/attraction_details/2026-01-05/a.json")], 6_000)
+    drop(spark, landing, "p5", "price_feed", [snap("LATE", "data/search/2026-01-05/a.json", 0, 9.0)], 7_000)
+    return base, incremental.import_incremental(spark, landing, data("sf0.001"), base + "/work", RUN_TS, 1)
+
+
+def test_batches_write_only_what_they_bring(spark, monkeypatch):
+    base, res = imported(spark, 16, monkeypatch)
+    commits = res.job.state.commits()
+    assert len(commits) == 7
+    written = {c["version"]: set(os.listdir(f"{base}/work/state/{c['version']}")) for c in commits}
+    assert written[commits[5]["version"]] == {"details", "history", "held_prices", "reviews", "held_reviews", "skips"}
+    for c in commits[:4] + commits[6:]:
+        assert written[c["version"]] == {"prices", "dates", "history", "held_prices", "skips"}
+        paths = spark.read.parquet(f"{base}/work/state/{c['version']}/prices").select("source_path").distinct()
+        assert paths.count() == 1
+
+
+def test_results_do_not_depend_on_when_folders_are_merged(spark, monkeypatch):
+    for most_folders in (1, 2, 16):
+        _, res = imported(spark, most_folders, monkeypatch)
+        history = res.price_history().select("property_id", "total").collect()
+        assert sorted(map(tuple, history)) == [("LATE", total) for total in (1.0, 2.0, 3.0, 4.0, 9.0)]
+        assert [(r.id, r.property_id) for r in res.reviews().collect()] == [("R1", "LATE")]
+        assert {r.property_id for r in res.skips().collect()} == {"NEVER"}
+        assert [r.property_id for r in res.held_review_listings().collect()] == ["NEVER"]
+        assert res.listings().where("id = 'LATE'").first().usd_price == 9.0

@@ -6,21 +6,25 @@ the source columns. One file stream reads them with `trigger(availableNow)`;
 each micro-batch is applied by `foreachBatch` in feed order: details, then
 scores, prices and reviews.
 
-State is a set of small Parquet tables per committed batch:
+State is a set of Parquet tables. A batch writes only what it brings, to a folder of its own,
+and the tables are read from the folders of several batches:
 
 - `details`: newest record per listing id (by `(source_path, source_pos)`, so a
   late file from an older drop never wins);
 - `scores`, `prices`, `dates`: newest score breakdown, newest qualifying price
   and newest snapshot with a stay date per listing, over all rows seen;
 - `reviews`: newest matched review per (review id, listing id);
-- `held_reviews`, `held_prices`: whole orphan rows, retried every batch;
-- `history`: price snapshots matched in that batch, written once.
+- `held_reviews`, `held_prices`: whole orphan rows, retried in every batch that brings listings;
+- `history`: price snapshots matched in that batch, written once;
+- `skips`: the listings that rows held in that batch wait for.
 
-A batch writes a new state version and then a commit marker; a batch id at
+Once a table has `MOST_FOLDERS` folders, the next batch merges them into one.
+
+A batch writes its tables and then a commit marker; a batch id at
 or below the last marker is skipped, so replays and restarts from the stream
 checkpoint never apply a file twice. Price history is the union of the
-`history` tables of all committed versions. Listing rows, price history, reviews and
-skips are derived from the latest committed version on read.
+`history` tables of all committed batches. Listing rows, price history, reviews and
+skips are derived from the latest committed state on read.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ from pyspark.sql import types as T
 
 from tripgrid.functions.timeparse import stay_date
 from tripgrid.operators import children, details, mutations
-from tripgrid.operators.versions import latest_by_source
+from tripgrid.operators.versions import distinct_positions, latest_by_source
 from tripgrid.schemas import DETAIL_RECORD, PRICE_RECORD, REVIEW_RECORD, SCORE_RECORD, SOURCE_FIELDS
 from tripgrid.sources.tables import Tables
 
@@ -47,6 +51,11 @@ DROP_ROW = T.StructType(
     + [T.StructField(col, RECORDS[col]) for col in ("detail", "score", "price", "review")]
     + SOURCE_FIELDS)
 
+#: How many folders a state table is read from at most.
+MOST_FOLDERS = 16
+#: The state tables that hold one row, the newest, per key.
+STATE_KEYS = {"details": ["id"], "scores": ["id"], "prices": ["id"], "dates": ["id"], "reviews": ["id", "attraction"]}
+
 
 def to_drop_rows(feed_table: DataFrame, feed: str) -> DataFrame:
     """Wrap one typed feed table into the unified drop-row layout."""
@@ -74,7 +83,8 @@ class StreamState:
 
     Every batch attempt writes its tables into a folder of its own
     (`v<batch>-<attempt>`); committing a batch writes one marker file
-    `commits/<batch>.json` naming that folder. Nothing is ever overwritten or
+    `commits/<batch>.json` with that folder, the tables written to it and the
+    folders that hold each table now. Nothing is ever overwritten or
     deleted: a crashed attempt leaves an unreferenced folder and the retry
     writes a new one.
     """
@@ -117,18 +127,25 @@ class StreamState:
     def new_version(self, batch_id: int) -> str:
         return f"v{batch_id}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, batch_id: int, version: str) -> None:
+    def commit(self, batch_id: int, version: str, written: list[str], folders: dict[str, list[str]]) -> None:
         marker = self._Path(f"{self.dir}/commits/{batch_id:020d}.json")
+        record = {"batch_id": batch_id, "version": version, "written": written, "folders": folders}
         out = self.fs.create(marker, False)
         try:
-            out.write(bytearray(json.dumps({"batch_id": batch_id, "version": version}).encode("utf-8")))
+            out.write(bytearray(json.dumps(record).encode("utf-8")))
         finally:
             out.close()
 
-    def table(self, name: str, version: str | None, schema: T.StructType) -> DataFrame:
-        if version is None:
+    def folders(self, name: str, last: dict | None) -> list[str]:
+        """The versions that hold a table as of a commit. Markers without a list name one version with all tables."""
+        if last is None:
+            return []
+        return last["folders"].get(name, []) if "folders" in last else [last["version"]]
+
+    def table(self, name: str, versions: list[str], schema: T.StructType) -> DataFrame:
+        if not versions:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.dir}/{version}/{name}")
+        return self.spark.read.schema(schema).parquet(*(f"{self.dir}/{v}/{name}" for v in versions))
 
     def write(self, name: str, version: str, df: DataFrame) -> None:
         df.write.mode("errorifexists").parquet(f"{self.dir}/{version}/{name}")
@@ -141,10 +158,7 @@ class StreamState:
 
     def history(self, schema: T.StructType) -> DataFrame:
         """Matched snapshots of every committed batch."""
-        paths = [f"{self.dir}/{c['version']}/history" for c in self.commits()]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.table("history", [c["version"] for c in self.commits() if "history" in c.get("written", ["history"])], schema)
 
 
 def _schema_of(df: DataFrame) -> T.StructType:
@@ -178,12 +192,16 @@ class IncrementalImport:
         }
         self.history_schema = self.schemas["held_prices"]
 
-    def current(self, name: str) -> DataFrame:
-        last = self.state.last_commit()
-        return self.state.table(name, None if last is None else last["version"], self.schemas[name])
+    def current(self, name: str, last: dict | None = None) -> DataFrame:
+        """A state table as of a commit, by default the last one."""
+        versions = self.state.folders(name, last or self.state.last_commit())
+        rows = self.state.table(name, versions, self.schemas[name])
+        return self._newest(name, rows) if name in STATE_KEYS and len(versions) > 1 else rows
 
-    def known_ids(self, details_state: DataFrame) -> DataFrame:
-        return self.catalog_ids.unionByName(details_state.select("id")).distinct()
+    def _newest(self, name: str, rows: DataFrame) -> DataFrame:
+        columns = self.schemas[name].names
+        keys = STATE_KEYS[name]
+        return latest_by_source(rows, keys, [c for c in columns if c not in keys]).select(*columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         st = self.state
@@ -191,61 +209,74 @@ class IncrementalImport:
         if last is not None and batch_id <= int(last["batch_id"]):
             return  # already applied; a replay after restart changes nothing
         version = st.new_version(batch_id)
-        # Streams run without adaptive execution, so a small batch would be cached in as many parts as a shuffle has.
-        rows = batch.dropDuplicates(["feed", "source_path", "source_pos"]) \
-            .coalesce(self.spark.sparkContext.defaultParallelism).persist()
+        rows = batch.persist()
         try:
-            self._apply(rows, version, None if last is None else last["version"])
+            written = self._apply(rows, version, last)
         finally:
             rows.unpersist()
-        st.commit(batch_id, version)
-
-    def _merge_latest(self, old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-        both = old.unionByName(new.select(*old.columns))
-        return latest_by_source(both, keys, [c for c in old.columns if c not in keys]).select(*old.columns)
-
-    def _apply(self, rows: DataFrame, v: str, last: str | None) -> None:
-        st, sch = self.state, self.schemas
-
-        def prev(name):
-            return st.table(name, last, sch[name])
-
-        det_new = _feed(rows, "detail_feed").where(F.col("id").isNotNull()).drop("arrived_at")
-        det = self._merge_latest(prev("details"), det_new, ["id"])
-        st.write("details", v, det)
-        det = st.table("details", v, sch["details"])
-        known = self.known_ids(det)
-
-        sc_new = _feed(rows, "score_feed").where(F.col("id").isNotNull()).select("id", "source_path", "source_pos",
-                                                                               "breakdown")
-        tables = {"scores": self._merge_latest(prev("scores"), sc_new, ["id"])}
-
-        pr = _feed(rows, "price_feed")
-        cur = F.col("price.currency")
-        q = pr.where(F.col("id").isNotNull() & cur.isNotNull() & (cur != "") & F.col("price.total").isNotNull()) \
-              .select("id", "source_path", "source_pos", cur.alias("currency"), F.col("price.total").alias("usd_price"))
-        tables["prices"] = self._merge_latest(prev("prices"), q, ["id"])
-        url = F.col("urls.web.detail")
-        d = pr.where(F.col("id").isNotNull()).select(
-            "id", "source_path", "source_pos", stay_date(url, "start_date").alias("ci"),
-            stay_date(url, "end_date").alias("co")).where(F.col("ci").isNotNull() | F.col("co").isNotNull())
-        tables["dates"] = self._merge_latest(prev("dates"), d, ["id"])
-
-        cand_p = prev("held_prices").unionByName(pr.where(F.col("id").isNotNull()).drop("arrived_at")) \
-                                    .dropDuplicates(["source_path", "source_pos"])
-        tables["history"] = cand_p.join(known, "id", "left_semi")
-        tables["held_prices"] = cand_p.join(known, "id", "left_anti")
-
-        rv = _feed(rows, "review_feed").where(F.col("attraction").isNotNull()).drop("arrived_at")
-        cand_r = prev("held_reviews").unionByName(rv).dropDuplicates(["source_path", "source_pos"])
-        parents = known.select(F.col("id").alias("attraction"))
-        matched_r = cand_r.join(parents, "attraction", "left_semi").where(F.col("id").isNotNull())
-        tables["reviews"] = self._merge_latest(prev("reviews"), matched_r, ["id", "attraction"])
-        tables["held_reviews"] = cand_r.join(parents, "attraction", "left_anti")
-        st.write_all(v, tables)
-        held_r = st.table("held_reviews", v, sch["held_reviews"])
-        held_p = st.table("held_prices", v, sch["held_prices"])
-        st.write("skips", v, children.build_skips(held_r, held_p, known))
+        folders = {name: st.folders(name, last) for name in self.schemas}
+        for name, merged in written.items():
+            if name in folders:
+                folders[name] = [version] if merged else [*folders[name], version]
+        st.commit(batch_id, version, list(written), folders)
+
+    def _apply(self, rows: DataFrame, v: str, last: dict | None) -> dict[str, bool]:
+        """Write what a batch changes. Returns the tables written, each with whether it holds all earlier rows too."""
+        st = self.state
+        feeds = {r.feed for r in rows.select("feed").distinct().collect()}
+        tables, merged = {}, {}
+
+        def arrived(feed: str, key: str) -> DataFrame:
+            found = _feed(rows, feed).where(F.col(key).isNotNull()).drop("arrived_at")
+            return found if feed in feeds else found.limit(0)
+
+        def full(name: str) -> bool:
+            return len(st.folders(name, last)) >= MOST_FOLDERS
+
+        def keep_newest(name: str, new: DataFrame) -> None:
+            merged[name] = full(name)
+            new = new.select(*self.schemas[name].names)
+            tables[name] = self._newest(name, self.current(name, last).unionByName(new) if merged[name] else new)
+
+        det, pr, rv = arrived("detail_feed", "id"), arrived("price_feed", "id"), arrived("review_feed", "attraction")
+        if "detail_feed" in feeds:
+            keep_newest("details", det)
+        if "score_feed" in feeds:
+            keep_newest("scores", arrived("score_feed", "id"))
+        if "price_feed" in feeds:
+            cur = F.col("price.currency")
+            keep_newest("prices", pr.where((cur != "") & F.col("price.total").isNotNull()).select(
+                "id", "source_path", "source_pos", cur.alias("currency"), F.col("price.total").alias("usd_price")))
+            url = F.col("urls.web.detail")
+            keep_newest("dates", pr.select(
+                "id", "source_path", "source_pos", stay_date(url, "start_date").alias("ci"),
+                stay_date(url, "end_date").alias("co")).where(F.col("ci").isNotNull() | F.col("co").isNotNull()))
+
+        # Held rows can only find their listing in a batch that brings listings.
+        children_of = {"held_prices": pr, "held_reviews": rv}
+        for name, feed in (("held_prices", "price_feed"), ("held_reviews", "review_feed")):
+            merged[name] = bool(st.folders(name, last)) and ("detail_feed" in feeds or full(name))
+            if merged[name]:
+                children_of[name] = self.current(name, last).unionByName(children_of[name])
+            elif feed not in feeds:
+                del merged[name]
+        if "held_prices" in merged or "held_reviews" in merged:
+            known = self.catalog_ids.unionByName(st.table("details", st.folders("details", last), self.schemas["details"]).select("id")) \
+                .unionByName(det.select("id"))
+            st.write("skips", v, children.build_skips(children_of["held_reviews"], children_of["held_prices"], known))
+            merged["skips"] = False
+            missing = self.spark.read.schema("property_id string").parquet(f"{st.dir}/{v}/skips")
+        if "held_prices" in merged:
+            cand, missing_id = children_of["held_prices"], missing.select(F.col("property_id").alias("id"))
+            tables["history"], merged["history"] = cand.join(missing_id, "id", "left_anti"), False
+            tables["held_prices"] = distinct_positions(cand.join(missing_id, "id", "left_semi"))
+        if "held_reviews" in merged:
+            cand, missing_id = children_of["held_reviews"], missing.select(F.col("property_id").alias("attraction"))
+            keep_newest("reviews", cand.join(missing_id, "attraction", "left_anti").where(F.col("id").isNotNull()))
+            tables["held_reviews"] = distinct_positions(cand.join(missing_id, "attraction", "left_semi"))
+        if tables:
+            st.write_all(v, tables)
+        return merged
 
 
 def run_stream(spark: SparkSession, landing_dir: str, checkpoint_dir: str, job: IncrementalImport,
