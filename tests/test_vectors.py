@@ -2,6 +2,7 @@
 
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tripgrid.operators import duplicates, vectors
@@ -222,3 +223,16 @@ def test_pair_search_sends_points_to_few_places(spark):
     assert shuffled_rows(duplicates.similar_pairs(points, tile_size=20)) <= 2 * len(rows)
     # Two bits a table put hundreds of points into each bucket.
     assert shuffled_rows(duplicates.approx_pairs(points, tables=4, bits=2)) <= 2 * 4 * len(rows)
+
+
+def test_vectors_leave_a_task_in_small_parts():
+    asked = []
+
+    class Encoder:
+        def encode(self, texts):
+            asked.append(texts)
+            return np.full((len(texts), 2), len(asked), dtype=np.float32)
+
+    parts = vectors.encoded(pd.Series(["a", None, "b", "c", "d"]), Encoder(), 2)
+    assert len(next(parts)) == 2 and asked == [["a", ""]]
+    assert [len(p) for p in parts] == [2, 1]

@@ -70,6 +70,12 @@ class WordCountEncoder:
         return (out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1)).astype(np.float32)
 
 
+def encoded(texts: pd.Series, encoder, batch_size: int) -> Iterator[pd.Series]:
+    """The vectors of the texts, ``batch_size`` at a time, so that a task never holds those of a whole Arrow batch."""
+    for i in range(0, len(texts), batch_size):
+        yield pd.Series(list(encoder.encode(texts.iloc[i:i + batch_size].fillna("").tolist()).astype(np.float32)))
+
+
 def embed(df: DataFrame, encoder, text_col: str = "text", out_col: str = "vector",
           batch_size: int = 100) -> DataFrame:
     """Add ``out_col`` = encoder(text) for every row, in Arrow batches."""
@@ -77,10 +83,7 @@ def embed(df: DataFrame, encoder, text_col: str = "text", out_col: str = "vector
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            values = texts.fillna("").tolist()
-            parts = [encoder.encode(values[i:i + batch_size]) for i in range(0, len(values), batch_size)]
-            mat = np.vstack(parts) if parts else np.zeros((0, DIMENSIONS), dtype=np.float32)
-            yield pd.Series([row for row in mat.astype(np.float32)])
+            yield from encoded(texts, encoder, batch_size)
 
     return df.withColumn(out_col, encode(F.col(text_col)))
 
