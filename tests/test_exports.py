@@ -1,5 +1,6 @@
 """Store exports: items and bulk documents parse back and keep one item per key."""
 
+import glob
 import json
 
 from tripgrid.plans import catalog, exports
@@ -28,6 +29,13 @@ def test_key_value_items(spark):
     assert all("E" not in n and not n.endswith(".") for n in numbers)
 
 
+def test_item_files_are_compressed(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(exports, "work_dir", lambda spark, job: str(tmp_path / job))
+    exports.load_key_value(spark, data("sf0.001"))
+    files = glob.glob(f"{tmp_path}/key_value/table=*/part-*")
+    assert files and all(f.endswith(".json.gz") for f in files)
+
+
 def test_search_documents(spark):
     docs = exports.load_search_index(spark, data("sf0.001")).collect()
     indexes = {r["index"] for r in docs}

@@ -72,7 +72,7 @@ def load_search_index(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) ->
 
 
 def load_key_value(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Write one JSON-lines item file set per key-value table; one item per key."""
+    """Write one set of gzipped JSON-lines item files per key-value table; one item per key."""
     tables = export_tables(spark, root, run_ts)
     items = None
     for name, df in tables.items():
@@ -80,5 +80,5 @@ def load_key_value(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> Dat
         part = exports.kv_items(df, name, pk, sk)
         items = part if items is None else items.unionByName(part)
     out = work_dir(spark, "key_value")
-    items.write.partitionBy("table").json(out)
+    items.write.partitionBy("table").json(out, compression="gzip")
     return spark.read.schema(items.schema).json(out).select(*items.columns)
