@@ -102,3 +102,10 @@ def test_results_do_not_depend_on_when_folders_are_merged(spark, monkeypatch):
         assert {r.property_id for r in res.skips().collect()} == {"NEVER"}
         assert [r.property_id for r in res.held_review_listings().collect()] == ["NEVER"]
         assert res.listings().where("id = 'LATE'").first().usd_price == 9.0
+
+
+def test_no_table_of_a_batch_waits_for_another(spark, monkeypatch):
+    together, write_all = [], incremental.StreamState.write_all
+    monkeypatch.setattr(incremental.StreamState, "write_all", lambda self, v, tables: (together.append({v: set(tables)}), write_all(self, v, tables)))
+    base, res = imported(spark, 16, monkeypatch)
+    assert together == [{c["version"]: set(os.listdir(f"{base}/work/state/{c['version']}"))} for c in res.job.state.commits()]

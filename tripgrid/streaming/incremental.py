@@ -261,19 +261,18 @@ class IncrementalImport:
             elif feed not in feeds:
                 del merged[name]
         if "held_prices" in merged or "held_reviews" in merged:
+            # Each table asks for the known listings by itself, so that none has to wait until another is written.
             known = self.catalog_ids.unionByName(st.table("details", st.folders("details", last), self.schemas["details"]).select("id")) \
                 .unionByName(det.select("id"))
-            st.write("skips", v, children.build_skips(children_of["held_reviews"], children_of["held_prices"], known))
-            merged["skips"] = False
-            missing = self.spark.read.schema("property_id string").parquet(f"{st.dir}/{v}/skips")
+            tables["skips"], merged["skips"] = children.build_skips(children_of["held_reviews"], children_of["held_prices"], known), False
         if "held_prices" in merged:
-            cand, missing_id = children_of["held_prices"], missing.select(F.col("property_id").alias("id"))
-            tables["history"], merged["history"] = cand.join(missing_id, "id", "left_anti"), False
-            tables["held_prices"] = distinct_positions(cand.join(missing_id, "id", "left_semi"))
+            cand = children_of["held_prices"]
+            tables["history"], merged["history"] = cand.join(known, "id", "left_semi"), False
+            tables["held_prices"] = distinct_positions(cand.join(known, "id", "left_anti"))
         if "held_reviews" in merged:
-            cand, missing_id = children_of["held_reviews"], missing.select(F.col("property_id").alias("attraction"))
-            keep_newest("reviews", cand.join(missing_id, "attraction", "left_anti").where(F.col("id").isNotNull()))
-            tables["held_reviews"] = distinct_positions(cand.join(missing_id, "attraction", "left_semi"))
+            cand, known_id = children_of["held_reviews"], known.select(F.col("id").alias("attraction"))
+            keep_newest("reviews", cand.join(known_id, "attraction", "left_semi").where(F.col("id").isNotNull()))
+            tables["held_reviews"] = distinct_positions(cand.join(known_id, "attraction", "left_anti"))
         if tables:
             st.write_all(v, tables)
         return merged
