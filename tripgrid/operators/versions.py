@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 
 def source_order() -> Column:
-    return F.struct(F.col("source_path"), F.col("source_pos"))
+    return F.struct("source_path", "source_pos")
 
 
 def latest_by_source(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None,
@@ -32,15 +32,12 @@ def latest_by_source(df: DataFrame, keys: Sequence[str], columns: Sequence[str]
     keys = list(keys)
     if columns is None:
         columns = [c for c in df.columns if c not in keys]
-    payload = F.struct(*[F.col(c) for c in columns])
+    payload = F.struct(*columns)
     aggs = [F.max_by(payload, source_order()).alias("_win")]
     if count_versions:
         aggs.append(F.count_distinct(F.col("source_path"), F.col("source_pos")).alias("versions"))
     out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col("_win")[c].alias(c) for c in columns]
-    if count_versions:
-        cols.append(F.col("versions"))
-    return out.select(*cols)
+    return out.select(*keys, "_win.*", *["versions"] * count_versions)
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:

@@ -73,9 +73,7 @@ def to_drop_rows(feed_table: DataFrame, feed: str) -> DataFrame:
 
 def _feed(batch: DataFrame, feed: str) -> DataFrame:
     col = FEED_COLUMNS[feed]
-    rows = batch.where(F.col("feed") == feed)
-    return rows.select(*[F.col(col)[f.name].alias(f.name) for f in RECORDS[col].fields],
-                       "source_path", "source_pos", "arrived_at")
+    return batch.where(F.col("feed") == feed).select(f"{col}.*", "source_path", "source_pos", "arrived_at")
 
 
 class StreamState:
