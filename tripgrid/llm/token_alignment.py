@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,10 +32,13 @@ from pyspark.sql import functions as F
 from tripgrid.session import materialize
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
-SEGMENT_CHARS = 1 << 20
+SEGMENT_CHARS = 1 << 18
 #: Pairs of tokens that documents handled together hold. More lets them share more lookups and takes more memory.
 BLOCK_LINKS = 1 << 23
-CACHED_PARTS, CACHED_TOKENS = 1 << 19, 1 << 23
+#: Pairs of tokens that are handed on at a time, unless one text has more.
+SENT_LINKS = 1 << 19
+#: Frequent parts are soon known again once the cache is emptied; rare ones only take memory.
+CACHED_PARTS, CACHED_TOKENS = 1 << 17, 1 << 21
 
 
 class Vocabulary(NamedTuple):
@@ -137,9 +140,9 @@ class Side:
 
     def tokens(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of these parts, and how many each has."""
-        starts = np.array(self.starts)
+        starts = np.asarray(self.starts)
         sizes = starts[parts + 1] - starts[parts]
-        return np.array(self.ids)[ranges(starts[parts], sizes)], sizes
+        return np.asarray(self.ids)[ranges(starts[parts], sizes)], sizes
 
 
 class Aligned(NamedTuple):
@@ -232,7 +235,7 @@ def joined(parts: list[Aligned | None]) -> Aligned:
     return Aligned(*(sum(p[i] for p in parts) for i in range(3)), ";".join(p.groups for p in parts), np.concatenate([p.links for p in parts]))
 
 
-def align_texts(texts: list[str | None], aligner: Aligner) -> Iterator[Aligned]:
+def align_texts(texts: Iterable[str | None], aligner: Aligner) -> Iterator[Aligned]:
     """The alignment of each text, from at most two segments' length of text at a time."""
     waiting: list[list[str]] = []
     size = 0
@@ -275,10 +278,10 @@ def align_tokens(docs: DataFrame, left: str, right: str, key: str = "doc_id") ->
         block, in_block = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             start, rows, size = 0, [], 0
-            for row, one in enumerate(align_texts(batch[1].to_pylist(), aligner)):
+            for row, one in enumerate(align_texts((text.as_py() for text in batch[1]), aligner)):
                 rows.append(one)
                 size += len(one.links)
-                if size > 1 << 21 or row == len(batch) - 1:
+                if size > SENT_LINKS or row == len(batch) - 1:
                     n_left, n_right, n_groups, groups, links = zip(*rows)
                     lists = pa.ListArray.from_arrays(pa.array(starts_of(np.array([len(x) for x in links])), pa.int32()), pa.array(np.concatenate(links), pa.int32() if short else pa.int64()))
                     yield pa.RecordBatch.from_arrays([
