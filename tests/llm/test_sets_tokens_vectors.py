@@ -7,7 +7,7 @@ import numpy as np
 import plain
 import pytest
 
-from tripgrid.llm import ngram_join, token_alignment, whitening
+from tripgrid.llm import candidates, ngram_join, token_alignment, whitening
 
 SCHEMA = "doc_id bigint, text string, id string, band int, links string, component_id string"
 
@@ -141,3 +141,25 @@ def test_whitening_without_variance_or_rows(spark):
     same = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, 2.0])], "vec_id int, embedding array<double>")
     assert {(r.n, r.deviation, r.whitened) for r in whitening.whiten(same, "vec_id", "embedding", 2).collect()} == {(1, 0, None)}
     assert whitening.whiten(same.limit(0), "vec_id", "embedding").count() == 0
+
+
+def test_only_sets_with_close_sketches_are_compared(spark, monkeypatch):
+    compared, confirm = [], candidates.confirm
+
+    def counted(pairs, items, similar):
+        compared.append((pairs.count(), items.count()))
+        return confirm(pairs, items, similar)
+
+    monkeypatch.setattr(candidates, "confirm", counted)
+    quoted = [words(12, pair, 10**9) for pair in range(30)]
+    texts = [f"{words(12, 100 + i, 10**9)} {quoted[i // 2]}" for i in range(60)]
+    assert all(r.doc_id == r.component_id for r in ngram_join.linked_documents(frame(spark, texts), 4, 85).collect())
+    assert compared and compared[0] == (0, 0)
+
+
+def test_alignment_takes_few_texts_at_a_time(spark):
+    vocabularies = (token_alignment.read(token_alignment.vocabulary_file(spark, p)) for p in token_alignment.default_vocabularies())
+    taken = []
+    texts = (taken.append(i) or words(200, i) for i in range(3000))
+    next(token_alignment.align_texts(texts, token_alignment.Aligner(*vocabularies)))
+    assert 200 * 4 * len(taken) < 1 << 19

@@ -68,14 +68,33 @@ def confirm(pairs: DataFrame, items: DataFrame, similar: Callable[[pa.Array, pa.
                        .mapInArrow(compared, pairs.select("a", "b").schema), "links")
 
 
+def sift(pairs: DataFrame, items: DataFrame, close: Callable[[Column, Column], Column]) -> tuple[DataFrame, DataFrame]:
+    """The pairs (a, b) whose sketches are close, and the items of these pairs and few others.
+
+    A sketch takes a small part of an item's room, so large items of pairs that can't be similar stay where they are.
+    """
+    left, right = (items.select(F.col("id").alias(i), F.col("sketch").alias(f"{i}_sketch")) for i in ("a", "b"))
+    near = materialize(pairs.join(left, "a").join(right, "b").where(close(F.col("a_sketch"), F.col("b_sketch"))).select("a", "b"), "near_pairs")
+    marks = mark(near.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b")))))
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.filter(pa.array(is_marked(marks.value, batch["mark"].to_numpy())))
+            yield own.select(["id", "item"])
+
+    own = items.select("id", "item", F.xxhash64("id").alias("mark"))
+    return near, materialize(own.mapInArrow(marked, own.drop("mark").schema), "near_items")
+
+
 def similar_groups(shared: DataFrame, items: DataFrame, similar: Callable[[pa.Array, pa.Array], np.ndarray],
-                   close: Callable[[Column, Column], Column]) -> DataFrame:
+                   close: Callable[[Column, Column], Column], large: bool = False) -> DataFrame:
     """(node, label) of every item with a confirmed link; label is the smallest id of its group.
 
     ``shared``: ``band`` and ``id`` of keys with several items. ``items``: ``id``,
     ``item`` and ``sketch`` of all of these. ``similar`` compares two columns of
     items. ``close`` is true for the sketches of all similar items. The last turn,
     where the number of rows doesn't bind that of pairs, makes no other pairs.
+    With ``large`` items, the other turns compare sketches first, too.
     """
     member, links, tried = shared.select("band", "id", F.col("id").alias("label")), None, None
     turn, by_hub = 0, True
@@ -94,7 +113,7 @@ def similar_groups(shared: DataFrame, items: DataFrame, similar: Callable[[pa.Ar
         pairs = member.join(other, "band").where(wanted).select(
             F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
         pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
-        found = confirm(pairs, items, similar)
+        found = confirm(*(sift(pairs, items, close) if large else (pairs, items)), similar)
         tried, links = (tried.unionByName(pairs), links.unionByName(found)) if tried else (pairs, found)
         n_found = found.count()
         if n_found or not turn:

@@ -178,7 +178,7 @@ def linked_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     keys = materialize(one.select("id", F.explode("keys").alias("band")), "keys")
     several = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     shared = materialize(keys.join(several, "band"), "shared_keys")
-    groups = similar_groups(shared, ordered_sets(docs, shared, common, size), tree_join(percent), can_overlap(percent))
+    groups = similar_groups(shared, ordered_sets(docs, shared, common, size), tree_join(percent), can_overlap(percent), large=True)
     one = one.join(groups, one["id"] == groups["node"], "left").select("print1", "print2", F.coalesce("label", "id").alias("component_id"))
     return sketches.join(one, ["print1", "print2"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
