@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import plain
+import pyarrow as pa
 import pytest
 
 from tripgrid.llm import candidates, ngram_join, token_alignment, whitening
@@ -163,3 +165,26 @@ def test_alignment_takes_few_texts_at_a_time(spark):
     texts = (taken.append(i) or words(200, i) for i in range(3000))
     next(token_alignment.align_texts(texts, token_alignment.Aligner(*vocabularies)))
     assert 200 * 4 * len(taken) < 1 << 19
+
+
+def test_row_sums_of_links_looked_up_in_pieces(monkeypatch):
+    monkeypatch.setattr(token_alignment, "SENT_LINKS", 4)
+    known, best, n = np.array([2, 3, 5, 9]), np.array([True, False, True, False]), np.array([1 << 40, 10, 100, 1000])
+    value = dict(zip(known.tolist(), zip(best.tolist(), n.tolist())))
+    for lists in ([], [[]], [[], [2, 3, 3, 5], [], [9]], [[5] * 11, [], [2, 9], [3, 3, 5], []]):
+        sums = token_alignment.row_sums(pa.array(lists, pa.list_(pa.int32())), known, (best, n))
+        assert sums.T.tolist() == [[len(x), sum(value[i][0] for i in x), sum(value[i][1] for i in x)] for x in lists]
+
+
+def test_row_sums_take_little_memory():
+    known = np.arange(1000)
+    links = pa.array(np.arange(1 << 23, dtype=np.int32) % 1000)
+    rows = pa.ListArray.from_arrays(pa.array([0, 5, 1 << 23], pa.int32()), links)
+    tracemalloc.start()
+    try:
+        sums = token_alignment.row_sums(rows, known, (known % 2 == 0, known))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sums[0].tolist() == [5, (1 << 23) - 5] and sums[2].sum() == (np.arange(1 << 23) % 1000).sum()
+    assert peak < links.nbytes

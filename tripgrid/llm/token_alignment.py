@@ -37,8 +37,8 @@ SEGMENT_CHARS = 1 << 18
 BLOCK_LINKS = 1 << 23
 #: Pairs of tokens that are handed on at a time, unless one text has more.
 SENT_LINKS = 1 << 19
-#: Frequent parts are soon known again once the cache is emptied; rare ones only take memory.
-CACHED_PARTS, CACHED_TOKENS = 1 << 17, 1 << 21
+#: The cache is emptied beyond this. Half a million parts take about 50 MB more than an eighth of a million, and a quarter less time.
+CACHED_PARTS, CACHED_TOKENS = 1 << 19, 1 << 21
 
 
 class Vocabulary(NamedTuple):
@@ -276,6 +276,7 @@ def align_tokens(docs: DataFrame, left: str, right: str, key: str = "doc_id") ->
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*map(read, shared.value))
         block, in_block = TaskContext.get().partitionId() << 32, 0
+        release_unused()
         for batch in batches:
             start, rows, size = 0, [], 0
             for row, one in enumerate(align_texts((text.as_py() for text in batch[1]), aligner)):
@@ -296,15 +297,39 @@ def align_tokens(docs: DataFrame, left: str, right: str, key: str = "doc_id") ->
         aligned, f"`{key}` {kind}, n_left bigint, n_right bigint, n_groups bigint, groups string, links array<{'int' if short else 'bigint'}>, block bigint")
 
 
+def release_unused() -> None:
+    """Gives back what Arrow keeps of earlier batches and tasks, since Python workers live on and would add it to theirs."""
+    pa.default_memory_pool().release_unused()
+
+
 def distinct_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """block, link and how often it occurs, for each block in a batch."""
+    release_unused()
     for batch in batches:
         blocks, links = batch["block"].to_numpy(), batch["links"]
         cuts = [0, *np.flatnonzero(np.diff(blocks)) + 1, len(blocks)]
         for a, b in zip(cuts, cuts[1:]):
             if a < b:
-                found, times = np.unique(links.slice(a, b - a).flatten().to_numpy(), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), blocks[a])), pa.array(found, pa.int64()), pa.array(times)], ["block", "link", "times"])
+                found, times = links.slice(a, b - a).flatten().value_counts().flatten()
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), blocks[a])), found.cast(pa.int64()), times], ["block", "link", "times"])
+
+
+def row_sums(rows: pa.ListArray, known: np.ndarray, values: tuple[np.ndarray, ...]) -> np.ndarray:
+    """How many links each row has, and the sum over them of each of ``values``, which belong to the sorted ``known``.
+
+    Links are looked up SENT_LINKS at a time, across rows, so a long list takes little more memory than it has itself.
+    """
+    links, cuts = rows.flatten().to_numpy(), starts_of(rows.value_lengths().to_numpy())
+    known = known.astype(links.dtype)
+    until, before = np.zeros((len(values), len(cuts)), np.int64), np.zeros(len(values), np.int64)
+    for start in range(0, len(links) + 1, SENT_LINKS):
+        place = np.searchsorted(known, links[start : start + SENT_LINKS])
+        own = slice(*np.searchsorted(cuts, [start, start + SENT_LINKS]))
+        for i, value in enumerate(values):
+            sums = starts_of(value[place].astype(np.int64))
+            until[i, own] = before[i] + sums[cuts[own] - start]
+            before[i] += sums[-1]
+    return np.diff(np.vstack([cuts, until]))
 
 
 def score_links(aligned: DataFrame, n_right: int) -> DataFrame:
@@ -324,12 +349,12 @@ def score_links(aligned: DataFrame, n_right: int) -> DataFrame:
     kept = [f for f in aligned.schema.fields if f.name not in ("links", "block")]
 
     def scored(rows: pa.Table, answered: pa.Table) -> pa.Table:
-        links = rows["links"].combine_chunks()
-        answered = answered.sort_by("link")
-        place = np.searchsorted(answered["link"].to_numpy(), links.flatten().to_numpy())
-        cuts = starts_of(links.value_lengths().to_numpy())
-        sums = [np.diff(starts_of(answered[c].to_numpy().astype(np.int64)[place])[cuts]) for c in ("best", "n")]
-        return pa.table([*(rows[f.name] for f in kept), np.diff(cuts), *sums], [*(f.name for f in kept), "n_links", "n_best", "count_sum"])
+        release_unused()
+        link, best, n = (answered[c].to_numpy() for c in ("link", "best", "n"))
+        order = np.argsort(link)
+        sums = [row_sums(batch["links"], link[order], (best[order], n[order])) for batch in rows.to_batches()]
+        added = np.concatenate([np.zeros((3, 0), np.int64), *sums], axis=1)
+        return pa.table([*(rows[f.name] for f in kept), *added], [*(f.name for f in kept), "n_links", "n_best", "count_sum"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
     return aligned.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, f"{schema}, n_links bigint, n_best bigint, count_sum bigint")
